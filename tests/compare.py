@@ -76,6 +76,10 @@ def assert_same_rows(spark_df, duck_rel, key=None, rel=1e-9, abs_=1e-9, columns=
 _FLOAT_TYPES = ("DOUBLE", "FLOAT", "REAL", "DECIMAL")
 
 
+def q(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
 def assert_same_keyed(spark_df, con, sql, key, rel=1e-9, abs_=1e-9):
     """Like :func:`assert_same_rows` for large keyed results: the comparison runs inside DuckDB.
 
@@ -93,24 +97,26 @@ def assert_same_keyed(spark_df, con, sql, key, rel=1e-9, abs_=1e-9):
     n_right = con.execute("SELECT count(*) FROM duck_side").fetchall()[0][0]
     assert n_left == n_right, f"row counts differ: spark {n_left} vs duckdb {n_right}"
     dup = con.execute(
-        f"SELECT count(*) FROM (SELECT {', '.join(key)} FROM spark_side GROUP BY ALL HAVING count(*) > 1)"
+        f"SELECT count(*) FROM (SELECT {', '.join(q(k) for k in key)} FROM spark_side GROUP BY ALL HAVING count(*) > 1)"
     ).fetchall()[0][0]
     assert dup == 0, "key repeats in the Spark result"
-    on = " AND ".join(f"s.{k} IS NOT DISTINCT FROM d.{k}" for k in key)
+    on = " AND ".join(f"s.{q(k)} IS NOT DISTINCT FROM d.{q(k)}" for k in key)
     checks = []
     for c in cols:
         if c in key:
             continue
+        qc = q(c)
         if any(types[c].startswith(t) for t in _FLOAT_TYPES):
             checks.append(
-                f"NOT ((s.{c} IS NULL AND d.{c} IS NULL) OR (isnan(s.{c}) AND isnan(d.{c})) OR "
-                f"abs(s.{c} - d.{c}) <= {abs_} + {rel} * abs(d.{c}))"
+                f"NOT ((s.{qc} IS NULL AND d.{qc} IS NULL) OR (isnan(s.{qc}) AND isnan(d.{qc})) OR "
+                f"abs(s.{qc} - d.{qc}) <= {abs_} + {rel} * abs(d.{qc}))"
             )
         else:
-            checks.append(f"s.{c} IS DISTINCT FROM d.{c}")
-    bad_cond = " OR ".join([f"s.{key[0]} IS NULL AND d.{key[0]} IS NOT NULL"] + [f"({c})" for c in checks] or ["false"])
+            checks.append(f"s.{qc} IS DISTINCT FROM d.{qc}")
+    k0 = q(key[0])
+    bad_cond = " OR ".join([f"s.{k0} IS NULL AND d.{k0} IS NOT NULL"] + [f"({c})" for c in checks])
     bad = con.execute(
         f"SELECT * FROM spark_side s FULL OUTER JOIN duck_side d ON {on} WHERE "
-        f"(d.{key[0]} IS NULL AND s.{key[0]} IS NOT NULL) OR {bad_cond} LIMIT 5"
+        f"(d.{k0} IS NULL AND s.{k0} IS NOT NULL) OR {bad_cond} LIMIT 5"
     ).fetchall()
     assert not bad, f"rows differ, for example: {bad}"
