@@ -120,3 +120,19 @@ def assert_same_keyed(spark_df, con, sql, key, rel=1e-9, abs_=1e-9):
         f"(d.{k0} IS NULL AND s.{k0} IS NOT NULL) OR {bad_cond} LIMIT 5"
     ).fetchall()
     assert not bad, f"rows differ, for example: {bad}"
+
+
+def assert_same_multiset(spark_df, con, sql, digits=9):
+    """Unkeyed results hold the same rows with the same multiplicity (floats rounded), checked in DuckDB."""
+    left = spark_df.toArrow()
+    con.register("spark_side", left)
+    con.execute(f"CREATE OR REPLACE TEMP TABLE duck_side AS {sql}")
+    desc = con.execute("DESCRIBE duck_side").fetchall()
+    cols = [f.name for f in left.schema]
+    assert cols == [r[0] for r in desc], f"columns differ: {cols} vs {[r[0] for r in desc]}"
+    sel = ", ".join(
+        f"round({q(name)}, {digits}) AS {q(name)}" if any(t.startswith(x) for x in _FLOAT_TYPES) else q(name) for name, t, *_ in desc
+    )
+    for a, b in (("spark_side", "duck_side"), ("duck_side", "spark_side")):
+        extra = con.execute(f"SELECT * FROM (SELECT {sel} FROM {a} EXCEPT ALL SELECT {sel} FROM {b}) LIMIT 5").fetchall()
+        assert not extra, f"rows only in {a}: {extra}"
