@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pluvio.functions.timeparse import hour_index
+from pluvio.models.sarima import fit_sarima, forecast_frame, model_frame, model_from_row
+from pluvio.operators.blocks import consecutive_index
+from pluvio.operators.metrics import regression_metrics
+from pluvio.plans.series import univariate_prep
 from pluvio.models.forest import fit_forest, forest_metrics, load_forest, save_forest, score
 from pluvio.plans.features import tabular_prep
 from pluvio.plans.series import station_tabular_features
@@ -43,3 +48,80 @@ def multi_station_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_forest(rows.where(F.col("split") == "train"), STATION_FEATURES)
     scored = score(model, rows.where(F.col("split") == "test"), ["station_id", "ts", "target"])
     return scored.select("station_id", "ts", "target", F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
+
+
+def _univariate_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    uv = univariate_prep(spark, tables_dir)
+    train = uv.where(F.col("split") == "train").select("ts", "value")
+    test = uv.where(F.col("split") == "test").select("ts", "value")
+    return train, test
+
+
+def fit_seasonal_model(train: DataFrame) -> tuple[dict, object]:
+    """Fit the seasonal ARIMA to a gap-free hourly series ``ts, value``; returns the model and training end."""
+    indexed = consecutive_index(train, "ts", F.floor(hour_index("ts") / 720)).checkpoint()
+    end = train.agg(F.max("ts")).first()[0]
+    return fit_sarima(indexed, "value"), end
+
+
+def sarimax_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the seasonal ARIMA (1,1,1)(1,1,0,24) to the training rainfall; returns the stored model row."""
+    train, _ = _univariate_sides(spark, tables_dir)
+    model, end = fit_seasonal_model(train)
+    folder = run_folder(spark, "sarimax_fit")
+    model_frame(spark, model, end).write.mode("overwrite").parquet(f"{folder}/model")
+    return spark.read.parquet(f"{folder}/model")
+
+
+def forecast_from_store(spark: SparkSession, model_path: str, test: DataFrame) -> DataFrame:
+    """Reload a stored seasonal model and forecast every test row from the end of training, matched on time.
+
+    ``step`` numbers the test rows from 1; the horizon of a row is its distance in
+    hours from the training end (a row at the training end itself gets its known
+    value and a zero-width interval).
+    """
+    row = spark.read.parquet(model_path).first()
+    model = model_from_row(row)
+    end = row["training_end"]
+    numbered = test.withColumn("step", F.row_number().over(Window.orderBy("ts")).cast("int")).withColumn(
+        "h", (hour_index("ts") - hour_index(F.lit(end).cast("timestamp_ntz"))).cast("long")
+    )
+    horizon = numbered.agg(F.max("h")).first()[0] or 0
+    path = forecast_frame(spark, model, max(int(horizon), 1))
+    known = float(model["tail"][-1])
+    joined = numbered.join(path, "h", "left")
+    inside = F.col("h") <= 0
+    return joined.select(
+        "ts",
+        "step",
+        F.col("value").alias("actual"),
+        F.when(inside, F.lit(known)).otherwise(F.col("prediction")).alias("prediction"),
+        F.when(inside, F.lit(known)).otherwise(F.col("lower")).alias("lower"),
+        F.when(inside, F.lit(known)).otherwise(F.col("upper")).alias("upper"),
+    )
+
+
+def sarimax_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and store the seasonal model, then reload it and forecast the whole test span without refitting."""
+    train, test = _univariate_sides(spark, tables_dir)
+    model, end = fit_seasonal_model(train)
+    folder = run_folder(spark, "sarimax_forecast")
+    model_frame(spark, model, end).write.mode("overwrite").parquet(f"{folder}/model")
+    return forecast_from_store(spark, f"{folder}/model", test)
+
+
+def train_sarima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal ARIMA on training rainfall, forecast over the whole holdout from one origin with 95% intervals.
+
+    The fitted parameters are stored with order and training end, reloaded to
+    forecast without refitting, and stored again with the holdout metrics.
+    """
+    train, test = _univariate_sides(spark, tables_dir)
+    model, end = fit_seasonal_model(train)
+    folder = run_folder(spark, "train_sarima")
+    model_frame(spark, model, end).write.mode("overwrite").parquet(f"{folder}/model")
+    out = forecast_from_store(spark, f"{folder}/model", test).checkpoint()
+    m = regression_metrics(out, [], "prediction", "actual").first()
+    metrics = {"mae": m["mae"], "rmse": m["rmse"], "mse": m["mse"], "r2": m["r2"], "n": m["n"]}
+    model_frame(spark, model, end, metrics).write.mode("overwrite").parquet(f"{folder}/model_with_metrics")
+    return out

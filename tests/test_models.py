@@ -28,3 +28,37 @@ def test_multi_station_forest_rows(spark, tables_dir):
     assert out.count() == test.count()
     bad = out.where(F.isnan("prediction") | (F.col("prediction") < 0)).count()
     assert bad == 0
+
+
+def test_sarima_recovers_known_parameters(spark):
+    from pluvio.models.sarima import fit_sarima
+    from pluvio.operators.blocks import consecutive_index
+
+    # Simulated series of the configured model shape with known coefficients.
+    rng = np.random.default_rng(7)
+    n, s = 6000, 24
+    phi, sphi, theta = 0.5, 0.3, 0.4
+    e = rng.normal(size=n)
+    w = np.zeros(n)
+    for t in range(s + 1, n):
+        w[t] = phi * w[t - 1] + sphi * w[t - s] - phi * sphi * w[t - s - 1] + e[t] + theta * e[t - 1]
+    y = np.zeros(n)
+    for t in range(s + 1, n):
+        y[t] = w[t] + y[t - 1] + y[t - s] - y[t - s - 1]
+    df = spark.createDataFrame([(int(i), float(v)) for i, v in enumerate(y)], "t long, value double")
+    idx = consecutive_index(df, "t", F.floor(F.col("t") / 500))
+    model = fit_sarima(idx, "value")
+    p = dict(zip(model["names"], model["params"]))
+    assert p["ar.L1"] == pytest.approx(phi, abs=0.08)
+    assert p["ar.S.L24"] == pytest.approx(sphi, abs=0.08)
+    assert p["ma.L1"] == pytest.approx(theta, abs=0.08)
+    assert model["sigma2"] == pytest.approx(1.0, abs=0.1)
+
+
+def test_train_sarima_covers_test_rows(spark, tables_dir):
+    out = models.train_sarima(spark, tables_dir).toPandas()
+    test = series.univariate_prep(spark, tables_dir).where("split = 'test'").count()
+    assert len(out) == test
+    assert list(out["step"]) == sorted(out["step"]) or sorted(out["step"]) == list(range(1, test + 1))
+    assert np.isfinite(out[["prediction", "lower", "upper"]].to_numpy()).all()
+    assert (out["lower"] <= out["prediction"]).all() and (out["prediction"] <= out["upper"]).all()
