@@ -10,6 +10,14 @@ from pluvio.models.sarima import fit_sarima, forecast_frame, model_frame, model_
 from pluvio.operators.blocks import consecutive_index
 from pluvio.operators.metrics import regression_metrics
 from pluvio.plans.series import univariate_prep
+import json
+
+from pluvio.functions.gates import hurdle_gates, sigmoid
+from pluvio.models.tlstm_jobs import score_windows, tensors_to_heads, train_heads
+from pluvio.operators.features import occurrence_label
+from pluvio.plans.checkpoints import latest_tensors
+from pluvio.plans.features import lookback_windows, sequence_prep
+from pluvio.sources.logs import load_checkpoints
 from pluvio.models.forest import fit_forest, forest_metrics, load_forest, save_forest, score
 from pluvio.plans.features import tabular_prep
 from pluvio.plans.series import station_tabular_features
@@ -125,3 +133,77 @@ def train_sarima(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = {"mae": m["mae"], "rmse": m["rmse"], "mse": m["mse"], "r2": m["r2"], "n": m["n"]}
     model_frame(spark, model, end, metrics).write.mode("overwrite").parquet(f"{folder}/model_with_metrics")
     return out
+
+
+HURDLE_HEADS = {"amount": "mse", "occurrence": "bce"}
+TLSTM_EPOCHS = 100
+
+
+def _run_id(name: str, tables_dir: str) -> int:
+    import zlib
+
+    return zlib.crc32(f"{name}:{tables_dir}".encode())
+
+
+def train_tlstm_hurdle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the amount and occurrence heads on 24-hour windows, then gate them on the test windows.
+
+    Both heads (hidden 64, dense 32, 100 epochs, batches of 1024) train on all
+    train windows; weights are checkpointed every 10 epochs with sample-weighted
+    train and validation losses and validation accuracy, and a rerun resumes
+    from the latest checkpoint.
+    """
+    windows = sequence_prep(spark, tables_dir)
+    folder = run_folder(spark, "train_tlstm_hurdle")
+    params, history = train_heads(
+        windows, HURDLE_HEADS, f"{folder}/checkpoints", _run_id("train_tlstm_hurdle", tables_dir), "TLSTM_hurdle", epochs=TLSTM_EPOCHS
+    )
+    spark.createDataFrame([(h["epoch"], json.dumps(h)) for h in history], "epoch int, metrics string").write.mode("overwrite").parquet(
+        f"{folder}/history"
+    )
+    test = windows.where(F.col("split") == "test")
+    scored = score_windows(test, params, keep=["ts", "target", "occurrence"])
+    probability = sigmoid("out_occurrence")
+    hard, _ = hurdle_gates("out_amount", probability)
+    return scored.select("ts", "target", "occurrence", F.col("out_amount").alias("amount"), probability.alias("probability"), hard.alias("prediction"))
+
+
+def stored_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """24-hour windows of the 47 tabular features (elapsed time included), as the stored checkpoints expect."""
+    rows = tabular_prep(spark, tables_dir).withColumn("occurrence", occurrence_label("target"))
+    feats = [c for c in rows.columns if c not in ("split", "ts", "target", "occurrence")]
+    return lookback_windows(rows, ["split"], feats)
+
+
+def tlstm_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every 24-hour window with each stored run's latest checkpoint and each of its heads.
+
+    A head named ``occurrence`` is a classifier (its output is a logit, reported
+    with its probability); other heads regress the amount.
+    """
+    tensors = latest_tensors(load_checkpoints(spark, tables_dir)).select("run_id", "model", "tensor_name", "shape", "weights").collect()
+    by_run: dict[int, list] = {}
+    for r in tensors:
+        by_run.setdefault(r["run_id"], []).append(r)
+    windows = stored_windows(spark, tables_dir).cache()
+    parts = []
+    for run_id, rows in sorted(by_run.items()):
+        heads = tensors_to_heads(rows)
+        scored = score_windows(windows, heads, keep=["split", "ts"])
+        for head in heads:
+            kind = "classifier" if head == "occurrence" else "regressor"
+            out = scored.select(
+                F.lit(run_id).cast("long").alias("run_id"),
+                F.lit(rows[0]["model"]).alias("model"),
+                F.lit(head).alias("head"),
+                F.lit(kind).alias("kind"),
+                "split",
+                "ts",
+                F.col(f"out_{head}").alias("output"),
+                (sigmoid(f"out_{head}") if kind == "classifier" else F.lit(None).cast("double")).alias("probability"),
+            )
+            parts.append(out)
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
