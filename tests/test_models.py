@@ -62,3 +62,12 @@ def test_train_sarima_covers_test_rows(spark, tables_dir):
     assert list(out["step"]) == sorted(out["step"]) or sorted(out["step"]) == list(range(1, test + 1))
     assert np.isfinite(out[["prediction", "lower", "upper"]].to_numpy()).all()
     assert (out["lower"] <= out["prediction"]).all() and (out["prediction"] <= out["upper"]).all()
+
+
+def test_train_exogenous_is_finite_and_on_test_period(spark, tables_dir):
+    import datetime as dt
+
+    out = models.train_exogenous(spark, tables_dir).toPandas()
+    assert len(out) > 0 and np.isfinite(out["prediction"]).all()
+    assert (out["ts"] >= dt.datetime(2024, 1, 1)).all()
+    assert out["ts"].is_unique
