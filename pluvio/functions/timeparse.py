@@ -17,10 +17,8 @@ LOCAL_UTC_OFFSET_HOURS = 8
 #   'YYYY-MM-DD HH:MM:SS'         local wall clock (legacy files)
 #   'YYYY-MM-DDTHH:MM:SS+08:00'   local wall clock with its offset
 #   'YYYY-MM-DDTHH:MM:SSZ'        UTC
-_CLOCK = r"\d{4}-\d{2}-\d{2}{sep}(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_LOCAL_FORM = "^" + _CLOCK.replace("{sep}", " ") + "$"
-_OFFSET_FORM = "^" + _CLOCK.replace("{sep}", "T") + r"\+08:00$"
-_UTC_FORM = "^" + _CLOCK.replace("{sep}", "T") + "Z$"
+_HMS = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_READING_TIME = r"^\d{4}-\d{2}-\d{2}(?: " + _HMS + "|T" + _HMS + r"(?:\+08:00|Z))$"
 
 
 def epoch_ntz() -> Column:
@@ -48,13 +46,12 @@ def parse_local_time(c: Column | str, utc_offset_hours: int = LOCAL_UTC_OFFSET_H
 
     Local and ``+08:00`` texts keep their clock reading; ``Z`` (UTC) texts are shifted by
     ``utc_offset_hours``. Invalid calendar dates (for example February 30) give null.
+    One regular expression validates the text; the fields are then read by position.
     """
     text = _col(c)
     clock = _clock_fields(text)
-    return (
-        F.when(text.rlike(_LOCAL_FORM) | text.rlike(_OFFSET_FORM), clock)
-        .when(text.rlike(_UTC_FORM), clock + F.make_dt_interval(F.lit(0), F.lit(utc_offset_hours)))
-    )
+    shifted = F.when(text.endswith("Z"), clock + F.make_dt_interval(F.lit(0), F.lit(utc_offset_hours))).otherwise(clock)
+    return F.when(text.rlike(_READING_TIME), shifted)
 
 
 def rejection_reason(c: Column | str) -> Column:
