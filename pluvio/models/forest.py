@@ -19,6 +19,8 @@ FOREST_TREES = 100
 FOREST_SEED = 42
 FOREST_MAX_DEPTH = 10
 FOREST_MAX_BINS = 64
+#: Split-statistics buffer per task; every concurrent task holds one, so it stays small.
+FOREST_TASK_MEMORY_MB = 64
 
 
 def fit_forest(train: DataFrame, features: Sequence[str], label: str = "target", max_depth: int = FOREST_MAX_DEPTH) -> PipelineModel:
@@ -34,7 +36,7 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "target",
         featureSubsetStrategy="all",
         subsamplingRate=1.0,
         bootstrap=True,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=FOREST_TASK_MEMORY_MB,
     )
     return Pipeline(stages=[assembler, forest]).fit(train)
 

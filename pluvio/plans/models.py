@@ -35,7 +35,7 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     The model is stored with its ordered feature names and depth, together with
     its test metrics, then reloaded for scoring.
     """
-    rows = tabular_prep(spark, tables_dir).cache()
+    rows = tabular_prep(spark, tables_dir).checkpoint()
     features = [c for c in rows.columns if c not in TABULAR_EXCLUDED]
     model = fit_forest(rows.where(F.col("split") == "train"), features)
     test = rows.where(F.col("split") == "test")
@@ -55,7 +55,7 @@ def multi_station_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rainfall cannot be negative, so predictions are floored at 0 (sentinel values in
     the training targets could otherwise pull a leaf below it).
     """
-    rows = station_tabular_features(spark, tables_dir).cache()
+    rows = station_tabular_features(spark, tables_dir).checkpoint()
     model = fit_forest(rows.where(F.col("split") == "train"), STATION_FEATURES)
     scored = score(model, rows.where(F.col("split") == "test"), ["station_id", "ts", "target"])
     return scored.select("station_id", "ts", "target", F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
@@ -188,7 +188,7 @@ def tlstm_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_run: dict[int, list] = {}
     for r in tensors:
         by_run.setdefault(r["run_id"], []).append(r)
-    windows = stored_windows(spark, tables_dir).cache()
+    windows = stored_windows(spark, tables_dir).checkpoint()
     parts = []
     for run_id, rows in sorted(by_run.items()):
         heads = tensors_to_heads(rows)
@@ -231,7 +231,7 @@ def train_exogenous(spark: SparkSession, tables_dir: str) -> DataFrame:
         "scale",
         array_to_vector(F.concat(enc, dec)).alias("features"),
         ((F.col("actual") - F.col("center")) / F.col("scale")).alias("label"),
-    ).cache()
+    ).checkpoint()
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=1e-3, elasticNetParam=0.0, standardization=True).fit(
         rows.where(F.col("split") == "train")
     )
