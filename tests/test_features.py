@@ -1,4 +1,4 @@
-"""Feature pipelines against reference SQL and the documented fixtures."""
+"""Feature pipelines against reference SQL and hand-built fixtures."""
 
 from __future__ import annotations
 
