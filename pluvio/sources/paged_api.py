@@ -1,0 +1,93 @@
+"""A Spark data source that fetches the live API's page chains, one input partition per (endpoint, day).
+
+Each partition requests the day's first page without a token and follows each
+page's ``paginationToken`` until a page has none. A failed fetch ends that
+chain with an error row instead of losing the day silently, and the date range
+is explicit rather than "today". The transport is pluggable; the built-in
+``replay`` transport reads recorded responses from a folder laid out as
+``<endpoint>/<YYYY-MM-DD>/<token>.json`` (``_first.json`` for the first page),
+each holding ``{"status": int, "body": str}``. Register once per session with
+``spark.dataSource.register(PagedApiSource)``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import os
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+PAGE_SCHEMA = "endpoint string, request_date string, page_index int, page_token string, http_status int, body string, error string"
+
+#: Endpoints the live API serves.
+ENDPOINTS = ("rainfall", "air-temperature", "relative-humidity", "wind-speed", "wind-direction")
+
+MAX_PAGES = 10_000
+
+
+def _days(start: str, end: str) -> list[str]:
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    return [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
+
+
+def replay_fetch(root: str, endpoint: str, day: str, token: str | None) -> tuple[int, str | None]:
+    """Recorded response for one request; a missing recording counts as HTTP 404."""
+    path = os.path.join(root, endpoint, day, f"{token or '_first'}.json")
+    if not os.path.exists(path):
+        return 404, None
+    with open(path, encoding="utf-8") as fh:
+        rec = json.load(fh)
+    return int(rec["status"]), rec.get("body")
+
+
+class PagedApiSource(DataSource):
+    """Options: ``endpoints`` (comma list), ``start`` and ``end`` (dates), ``transport`` and ``replay_dir``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "pluvio_pages"
+
+    def schema(self) -> str:
+        return PAGE_SCHEMA
+
+    def reader(self, schema):
+        return PagedApiReader(dict(self.options))
+
+
+class PagedApiReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]):
+        self.endpoints = [e.strip() for e in options.get("endpoints", ",".join(ENDPOINTS)).split(",") if e.strip()]
+        unknown = [e for e in self.endpoints if e not in ENDPOINTS]
+        if unknown:
+            raise ValueError(f"unsupported endpoints: {unknown}")
+        self.days = _days(options["start"], options["end"])
+        if options.get("transport", "replay") != "replay":
+            raise ValueError("only the replay transport is available")
+        self.root = options["replay_dir"]
+
+    def partitions(self):
+        return [InputPartition((e, d)) for e in self.endpoints for d in self.days]
+
+    def read(self, partition):
+        endpoint, day = partition.value
+        token, index, seen = None, 0, set()
+        while index < MAX_PAGES:
+            status, body = replay_fetch(self.root, endpoint, day, token)
+            if status != 200 or body is None:
+                yield (endpoint, day, index, token, status, body, f"fetch failed with status {status}")
+                return
+            try:
+                nxt = (json.loads(body).get("data") or {}).get("paginationToken")
+            except json.JSONDecodeError:
+                yield (endpoint, day, index, token, status, body, "body is not valid JSON")
+                return
+            yield (endpoint, day, index, token, status, body, None)
+            if not nxt:
+                return
+            if nxt in seen:
+                yield (endpoint, day, index + 1, nxt, None, None, "page tokens form a cycle")
+                return
+            seen.add(nxt)
+            token, index = nxt, index + 1
+        yield (endpoint, day, index, token, None, None, "too many pages")
