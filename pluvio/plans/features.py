@@ -76,12 +76,20 @@ SELECT 'test' AS split, * FROM kept WHERE ts >= TIMESTAMP '2024-01-01 00:00:00'
 """
 
 
-def lookback_windows(rows: DataFrame, keys: list[str], features: list[str], lookback: int = LOOKBACK, batch_size: int = BATCH_SIZE) -> DataFrame:
+def lookback_windows(
+    rows: DataFrame,
+    keys: list[str],
+    features: list[str],
+    lookback: int = LOOKBACK,
+    batch_size: int = BATCH_SIZE,
+    shuffle_seed: int | None = None,
+) -> DataFrame:
     """Stride-one windows of ``lookback`` consecutive rows per key, labelled by their last row.
 
     ``x`` holds the rows' feature vectors oldest first, ``t`` their elapsed times;
-    a key with n rows gives n - lookback + 1 windows, numbered in time order into
-    batches of ``batch_size``.
+    a key with n rows gives n - lookback + 1 windows, numbered into batches of
+    ``batch_size`` in time order, or in a seeded hash order when ``shuffle_seed``
+    is given (the same seed always gives the same batches).
     """
     w = Window.partitionBy(*keys).orderBy("ts")
     frame = w.rowsBetween(-(lookback - 1), 0)
@@ -94,7 +102,8 @@ def lookback_windows(rows: DataFrame, keys: list[str], features: list[str], look
         F.col("target").cast("float").alias("target"),
         "occurrence",
     ).where(F.size("t") == lookback)
-    numbered = windows.withColumn("_k", F.row_number().over(w))
+    order = w if shuffle_seed is None else Window.partitionBy(*keys).orderBy(F.xxhash64(F.lit(shuffle_seed), "ts"), "ts")
+    numbered = windows.withColumn("_k", F.row_number().over(order))
     return numbered.withColumn("batch", F.floor((F.col("_k") - 1) / batch_size).cast("int")).drop("_k")
 
 

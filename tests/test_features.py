@@ -68,3 +68,19 @@ def test_encoder_samples_are_disjoint_and_full(spark, tables_dir):
     assert rows and all(r.ne == 24 and r.nd == 1 and r.encoder_length == 24 for r in rows)
     cutoff = dt.datetime(2024, 1, 1)
     assert all((r.ts < cutoff) == (r.split == "train") for r in rows)
+
+
+def test_shuffled_batches_cover_every_window_once(spark):
+    start = dt.datetime(2023, 1, 1)
+    rows = [(start + dt.timedelta(hours=i), float(i), 1.0, float(i + 1), 0, "train") for i in range(60)]
+    df = spark.createDataFrame(rows, "ts timestamp_ntz, s double, elapsed_time double, target double, occurrence int, split string")
+    plain = features.lookback_windows(df, ["split"], ["s"], lookback=5, batch_size=8).orderBy("ts").collect()
+    mixed = features.lookback_windows(df, ["split"], ["s"], lookback=5, batch_size=8, shuffle_seed=3).orderBy("ts").collect()
+    again = features.lookback_windows(df, ["split"], ["s"], lookback=5, batch_size=8, shuffle_seed=3).orderBy("ts").collect()
+    assert [r.ts for r in plain] == [r.ts for r in mixed]
+    assert [r.batch for r in mixed] == [r.batch for r in again]
+    assert [r.batch for r in mixed] != [r.batch for r in plain]
+    sizes = {}
+    for r in mixed:
+        sizes[r.batch] = sizes.get(r.batch, 0) + 1
+    assert max(sizes.values()) <= 8 and sum(sizes.values()) == 56
