@@ -62,13 +62,19 @@ def rolling_mean_fill(
     column: str,
     window_hours: int = 24,
     out: str = "filled",
+    dense: bool = False,
 ) -> DataFrame:
     """Fill nulls with the mean of observed values in the trailing window ``(ts - window, ts]``.
 
     Filled values never feed later fills, so gaps longer than the window stay partly
-    null. The frame is a range over whole hours, so it counts time, not rows.
+    null. The frame is a range over whole hours, so it counts time, not rows; with
+    ``dense=True`` (one row per hour, no missing rows) the same frame is taken as the
+    last ``window_hours`` rows, which is cheaper to evaluate.
     """
-    w = Window.partitionBy(*keys).orderBy(hour_index(ts)).rangeBetween(-(window_hours - 1), 0)
+    if dense:
+        w = Window.partitionBy(*keys).orderBy(ts).rowsBetween(-(window_hours - 1), 0)
+    else:
+        w = Window.partitionBy(*keys).orderBy(hour_index(ts)).rangeBetween(-(window_hours - 1), 0)
     return df.withColumn(out, F.coalesce(F.col(column), F.avg(column).over(w)))
 
 

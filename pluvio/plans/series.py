@@ -71,7 +71,7 @@ FROM station_hourly
 def impute_rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every station series with gaps filled by the trailing 24-hour mean of observed values."""
     series = station_hourly(spark, tables_dir).select(*SERIES_KEYS, "ts", "value")
-    return rolling_mean_fill(series, SERIES_KEYS, "ts", "value", 24, out="filled")
+    return rolling_mean_fill(series, SERIES_KEYS, "ts", "value", 24, out="filled", dense=True)
 
 
 IMPUTE_ROLLING_MEAN_SQL = "WITH" + STATION_HOURLY_CTE + """
