@@ -79,7 +79,10 @@ def compare_neighbours(similarity: float) -> Callable:
                 before = part
                 for _, near in window.groupby(["turn", "label", "width"]):
                     docs, vectors = near["doc"].to_numpy(), unit_rows(near["unit"])
-                    first = spread(len(docs), lambda i, others, v=vectors: v[others] @ v[i] >= similarity)
+                    linked = vectors @ vectors.T >= similarity
+                    busy = np.flatnonzero(linked.sum(axis=1) > 1)
+                    linked, docs = linked[np.ix_(busy, busy)], docs[busy]
+                    first = spread(len(docs), lambda i, others, linked=linked: linked[i, others])
                     moved = np.flatnonzero(first != np.arange(len(docs)))
                     yield pd.DataFrame({"a": docs[first[moved]], "b": docs[moved]})
 
