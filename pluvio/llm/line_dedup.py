@@ -36,7 +36,7 @@ def drop_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     covered = later.select("doc", F.explode(F.sequence("start", "end")).alias("at")).distinct()
     drops = materialize(covered.groupBy(F.col("doc").alias("id")).agg(F.collect_list("at").alias("gone")), "covered-lines")
 
-    marked = rows.join(drops, F.col("doc") == F.col("id"), "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
+    marked = rows.join(drops.hint("merge"), F.col("doc") == F.col("id"), "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
     marked = marked.withColumn("kept", F.transform(left, lambda at: F.get("lines", at)))
 
