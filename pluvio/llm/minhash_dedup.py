@@ -182,7 +182,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     families = connected_components(link_blocks(met, "band", "n", SKETCH_BLOCK, similar_sketches(most_different_bits(percent / 100))))
 
     sizes = families.groupBy("component").agg(F.count("*").alias("n"))
-    related = texts.join(families.join(sizes, "component").withColumnRenamed("node", "doc"), "doc")
+    related = texts.join(families.join(sizes, "component").withColumnRenamed("node", "doc").hint("merge"), "doc")
     links = connected_components(link_blocks(related, "component", "n", TEXT_BLOCK, similar_texts(percent)))
 
     groups = firsts.join(links, F.col("doc") == F.col("node"), "left").select("digest", F.coalesce("component", "doc").alias("component"))
@@ -196,7 +196,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group, and of rows with one id, a single row stays."""
     gone = materialize(near_duplicate_groups(docs, percent).where("not kept").select(F.col("doc_id").alias("doc")).distinct(), "near-duplicates")
-    rows = packed(docs, doc="doc_id", text="text").join(gone, "doc", "left_anti")
+    rows = packed(docs, doc="doc_id", text="text").join(gone.hint("merge"), "doc", "left_anti")
     same = Window.partitionBy("doc", F.when(F.col("doc").isNull(), F.xxhash64("text"))).orderBy("text")
     return unpacked(rows.withColumn("nth", F.row_number().over(same)).where("nth = 1 or doc is null"), docs.columns)
 
