@@ -81,12 +81,6 @@ def utc_to_local(c: Column | str, utc_offset_hours: int = LOCAL_UTC_OFFSET_HOURS
     return ntz_from_micros(F.unix_micros(_col(c)) + F.lit(utc_offset_hours * 3_600_000_000))
 
 
-def local_to_utc(c: Column | str, utc_offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:
-    """Local wall-clock ``TIMESTAMP_NTZ`` as the absolute ``TIMESTAMP`` it denotes."""
-    micros = ntz_micros(c) - F.lit(utc_offset_hours * 3_600_000_000)
-    return F.timestamp_micros(micros)
-
-
 def ntz_micros(c: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a ``TIMESTAMP_NTZ``, from its date and clock parts."""
     ts = _col(c)
