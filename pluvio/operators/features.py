@@ -76,9 +76,3 @@ def difference(df: DataFrame, keys: Sequence[str], ts: str, column: str, d: int
     for t in terms[1:]:
         expr = expr + t
     return df.withColumn(out, expr).where(F.col(out).isNotNull())
-
-
-def time_index(keys: Sequence[str], ts: str) -> Column:
-    """Whole hours since the key's first row, truncated."""
-    micros = ntz_micros(ts)
-    return F.floor((micros - F.min(micros).over(Window.partitionBy(*keys))) / F.lit(3.6e9)).cast("long")

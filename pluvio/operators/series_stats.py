@@ -55,7 +55,7 @@ def acf_values(indexed: DataFrame, value: str, nlags: int) -> tuple[int, np.ndar
     return n, s / s[0] if s[0] > 0 else np.full(nlags + 1, np.nan)
 
 
-def bartlett_bands(r: np.ndarray, n: int, z: float = 1.959963984540054) -> np.ndarray:
+def bartlett_bands(r: np.ndarray, n: int, z: float = 1.96) -> np.ndarray:
     """Half-widths ``z * sqrt((1 + 2 sum_{j<k} r_j^2) / n)``; 0 at lag 0."""
     half = np.zeros(len(r))
     for k in range(1, len(r)):

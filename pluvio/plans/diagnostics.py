@@ -42,7 +42,7 @@ r AS (
 ),
 bands AS (
   SELECT a.k, a.r, CASE WHEN a.k = 0 THEN 0.0 ELSE
-    1.959963984540054 * sqrt((1 + 2 * coalesce(sum(b.r * b.r) FILTER (WHERE b.k >= 1 AND b.k < a.k), 0)) / any_value(m.n)) END AS half
+    1.96 * sqrt((1 + 2 * coalesce(sum(b.r * b.r) FILTER (WHERE b.k >= 1 AND b.k < a.k), 0)) / any_value(m.n)) END AS half
   FROM r a JOIN r b ON true, m GROUP BY a.k, a.r
 )
 SELECT CAST(k AS INTEGER) AS lag, r AS acf, r - half AS lower, r + half AS upper FROM bands
@@ -53,7 +53,7 @@ def pacf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partial autocorrelation of hourly rainfall up to 40 lags (Yule-Walker) with 95% bands."""
     n, r = acf_values(rainfall_values(spark, tables_dir), "value", MAX_LAGS)
     p = durbin_levinson(r)
-    band = 1.959963984540054 / n**0.5
+    band = 1.96 / n**0.5
     rows = [(k, float(p[k]), 0.0 if k == 0 else float(band)) for k in range(MAX_LAGS + 1)]
     return spark.createDataFrame(rows, "lag int, pacf double, band double")
 

@@ -14,10 +14,17 @@ from pluvio.sources.logs import load_forecast_log
 from pluvio.sources.readings import load_readings, usable_readings
 
 
-def observed_rainfall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly rainfall of every station at the hours it has a value: ``station_id, ts, actual``."""
+def observed_rainfall(spark: SparkSession, tables_dir: str, targets: DataFrame, hours_before: int = 0) -> DataFrame:
+    """Hourly rainfall of every station at the hours it has a value: ``station_id, ts, actual``.
+
+    Only readings from ``hours_before`` the first to the last hour of ``target_local`` in
+    ``targets`` are rolled up.
+    """
+    first, last = targets.agg(F.min("target_local"), F.max("target_local")).first()
     raw = load_readings(spark, tables_dir).where(F.col("variable") == "rainfall")
-    hours = hourly_means(usable_readings(raw), ["station_id"])
+    since = F.lit(first).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(hours_before))
+    until = F.lit(last).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(1))
+    hours = hourly_means(usable_readings(raw).where((F.col("ts") >= since) & (F.col("ts") < until)), ["station_id"])
     return hours.select("station_id", from_hour_index("h").alias("ts"), F.col("value").alias("actual"))
 
 
@@ -39,7 +46,7 @@ def counted_forecasts(log: DataFrame) -> DataFrame:
 def paired_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted forecasts joined on time (never position) with the observed rainfall at their target hour."""
     f = counted_forecasts(load_forecast_log(spark, tables_dir))
-    actual = observed_rainfall(spark, tables_dir).withColumnRenamed("ts", "target_local")
+    actual = observed_rainfall(spark, tables_dir, f).withColumnRenamed("ts", "target_local")
     return f.join(actual, ["station_id", "target_local"])
 
 
@@ -165,7 +172,7 @@ def _latest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _history(spark: SparkSession, tables_dir: str, latest: DataFrame) -> DataFrame:
     """Observed rainfall of each station in the 48 hours before its latest target hour."""
-    actual = observed_rainfall(spark, tables_dir)
+    actual = observed_rainfall(spark, tables_dir, latest, HISTORY_HOURS)
     win = latest.select("station_id", "target_local")
     joined = actual.join(win, "station_id")
     return joined.where(

@@ -165,15 +165,18 @@ FROM station_hourly JOIN stats USING (station_id, variable)
 
 
 def seasonal_naive_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holdout error of a 'same hour yesterday' forecast for every station and variable."""
-    series = station_hourly(spark, tables_dir)
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("ts")
-    paired = series.where(F.col("ts") >= F.lit("2023-12-31 00:00:00").cast("timestamp_ntz")).select(
-        *SERIES_KEYS, "ts", "value", F.lag("value", 24).over(w).alias("forecast")
-    )
+    """Holdout error of a 'same hour yesterday' forecast for every station and variable.
+
+    Only readings from the day before the holdout on are rolled up, and observed hours are
+    paired by time, so no dense grid is built.
+    """
+    recent = usable_readings(load_readings(spark, tables_dir)).where(F.col("ts") >= _holdout() - F.make_dt_interval(F.lit(1)))
+    hours = hourly_means(recent, SERIES_KEYS)
+    day_before = hours.select(*SERIES_KEYS, (F.col("h") + 24).alias("h"), F.col("value").alias("forecast"))
     err = F.col("value") - F.col("forecast")
     return (
-        paired.where((F.col("ts") >= _holdout()) & F.col("value").isNotNull() & F.col("forecast").isNotNull())
+        hours.join(day_before, [*SERIES_KEYS, "h"])
+        .where(F.col("h") >= hour_index(_holdout()))
         .groupBy(*SERIES_KEYS)
         .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"))
     )

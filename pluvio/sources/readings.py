@@ -87,19 +87,17 @@ def reading_rejects(raw: DataFrame) -> DataFrame:
 
 
 def ingest_readings(
-    raw: DataFrame, out_path: str, quarantine_path: str | None = None, files_per_partition: int = 4
+    raw: DataFrame, out_path: str, quarantine_path: str | None = None
 ) -> DataFrame:
     """Store accepted readings partitioned by variable and year; rerunning replaces the output.
 
-    Rows whose time cannot be read go to ``quarantine_path`` when given. Each
-    (variable, year) folder is spread over ``files_per_partition`` writer tasks by a
-    hash of station and time, so one busy year or station never lands in a single
-    task. Returns the stored table read back from ``out_path``.
+    Rows whose time cannot be read go to ``quarantine_path`` when given. Rows
+    are rebalanced by (variable, year): adaptive execution gives busy years as many writer
+    tasks as their size asks for. Returns the stored table read back from ``out_path``.
     """
     accepted = accepted_readings(raw)
-    spread = F.pmod(F.xxhash64("station_id", "ts"), F.lit(files_per_partition))
     (
-        accepted.repartition("variable", "year", spread)
+        accepted.hint("rebalance", "variable", "year")
         .write.mode("overwrite")
         .partitionBy("variable", "year")
         .parquet(out_path)

@@ -108,3 +108,10 @@ def test_adf_and_kpss_jobs_return_one_row(spark, small_dir):
     for job in (diagnostics.adf_test, diagnostics.kpss_test):
         rows = job(spark, small_dir).collect()
         assert len(rows) == 1 and math.isfinite(rows[0].statistic)
+
+
+def test_bands_use_1_96():
+    """Half-widths of a short series, worked out by hand: 1.96 / 2 at lag 1, then grown by 2 * 0.5 ** 2."""
+    from pluvio.operators.series_stats import bartlett_bands
+
+    assert list(bartlett_bands(np.array([1.0, 0.5, 0.2]), 4)) == pytest.approx([0.0, 0.98, 1.96 * (1.5 / 4) ** 0.5], abs=1e-12)

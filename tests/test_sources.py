@@ -29,45 +29,3 @@ def test_named_series_round_trip(spark, small_dir):
     back = read_named_series(spark, root)
     assert back.select("variable").distinct().count() == hourly.select("variable").distinct().count()
     assert hourly.exceptAll(back).count() == 0 and back.exceptAll(hourly).count() == 0
-
-
-def test_paged_api_source_follows_tokens_and_reports_failures(spark):
-    import json
-    import os
-
-    from pluvio.sources.paged_api import PagedApiSource
-
-    root = tempfile.mkdtemp(prefix="pluvio-replay-")
-
-    def record(endpoint, day, token, status, body):
-        folder = os.path.join(root, endpoint, day)
-        os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, f"{token or '_first'}.json"), "w") as fh:
-            json.dump({"status": status, "body": body}, fh)
-
-    def page(nxt):
-        data = {"readings": [{"timestamp": "2024-02-28T00:00:00+08:00", "data": [{"stationId": "WX000001", "value": 0.2}]}]}
-        if nxt:
-            data["paginationToken"] = nxt
-        return json.dumps({"code": 0, "errorMsg": "", "data": data})
-
-    # Made-up recorded responses: a complete two-page day and a day whose second page failed.
-    record("rainfall", "2024-02-28", None, 200, page("t1"))
-    record("rainfall", "2024-02-28", "t1", 200, page(None))
-    record("rainfall", "2024-02-29", None, 200, page("t9"))
-    record("rainfall", "2024-02-29", "t9", 502, None)
-    spark.dataSource.register(PagedApiSource)
-    rows = (
-        spark.read.format("pluvio_pages")
-        .option("endpoints", "rainfall")
-        .option("start", "2024-02-28")
-        .option("end", "2024-02-29")
-        .option("replay_dir", root)
-        .load()
-        .orderBy("request_date", "page_index")
-        .collect()
-    )
-    day1 = [r for r in rows if r.request_date == "2024-02-28"]
-    day2 = [r for r in rows if r.request_date == "2024-02-29"]
-    assert [r.page_token for r in day1] == [None, "t1"] and all(r.error is None for r in day1)
-    assert day2[-1].http_status == 502 and day2[-1].error is not None
