@@ -9,10 +9,11 @@ The store keeps three tables under one folder:
 * ``bounds`` and ``state``: each series's first and last hour, and the latest
   publication time already merged.
 
-A merge reads only rows published after the stored high-water mark, recomputes
-the hours they touch plus any hours that extend a series, and rewrites only the
-(variable, month) partitions holding those hours. Running the same merge twice
-finds nothing new and changes nothing.
+A merge looks up which times have rows published at or after the stored high-water
+mark, sums all readings of those times afresh, and rewrites only the (variable, month)
+partitions whose counts changed or whose series grew. Since sums are replaced and never
+added to, a merge that stopped halfway can run again, and a row that arrives later with
+the mark's own second is not lost. Running the same merge twice changes nothing.
 """
 
 from __future__ import annotations
@@ -80,33 +81,29 @@ def build_store(raw: DataFrame, folder: str, published_before: str | None = None
 
 
 def merge_new_rows(raw: DataFrame, folder: str, scratch: str) -> int:
-    """Merge rows published after the store's high-water mark; returns the number of hours rewritten.
+    """Merge rows published since the store's high-water mark; returns the number of hours rewritten.
 
-    ``scratch`` is a fresh folder for staging the rewritten partitions.
+    ``scratch`` is a fresh folder for staging the rewritten partitions. The per-time sums tell
+    what is merged, so they are written after the hours that follow from them.
     """
     spark = raw.sparkSession
     merged_through = spark.read.parquet(f"{folder}/state").first()["merged_through"]
     rows = _usable_with_publication(raw)
-    if merged_through is not None:
-        rows = rows.where(F.col("updated_at") > F.lit(merged_through))
-    rows = rows.checkpoint()
-    new_mark = rows.agg(F.max("updated_at")).first()[0]
-    if new_mark is None:
-        return 0
-    delta = _per_time(rows)
+    fresh = rows if merged_through is None else rows.where(F.col("updated_at") >= F.lit(merged_through))
+    sums = _per_time(rows.join(fresh.select(*KEYS, "ts").distinct(), [*KEYS, "ts"], "left_semi"))
+    sums = sums.withColumn("month", F.date_format("ts", "yyyy-MM"))
     old_pt = spark.read.parquet(f"{folder}/per_time")
-    touched_pt_parts = delta.select("variable", F.date_format("ts", "yyyy-MM").alias("month")).distinct()
-    old_in_parts = old_pt.join(touched_pt_parts, ["variable", "month"], "left_semi").drop("month")
-    merged_pt = old_in_parts.unionByName(delta).groupBy(*KEYS, "ts").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
-    merged_pt.withColumn("month", F.date_format("ts", "yyyy-MM")).write.mode("overwrite").partitionBy("variable", "month").parquet(
-        f"{scratch}/per_time"
-    )
+    delta = sums.join(old_pt, ["variable", "month", "station_id", "ts", "c"], "left_anti").checkpoint()
+    if delta.isEmpty():
+        return 0
+    new_mark = fresh.agg(F.max("updated_at")).first()[0]
+    in_parts = old_pt.join(delta.select("variable", "month").distinct(), ["variable", "month"], "left_semi")
+    unchanged = in_parts.join(delta.select(*KEYS, "ts"), [*KEYS, "ts"], "left_anti")
+    unchanged.unionByName(delta).write.mode("overwrite").partitionBy("variable", "month").parquet(f"{scratch}/per_time")
     staged_pt = spark.read.parquet(f"{scratch}/per_time")
-    _write_partitions(staged_pt, f"{folder}/per_time")
 
-    per_time = spark.read.parquet(f"{folder}/per_time").drop("month")
     touched = delta.select(*KEYS, hour_index("ts").alias("h")).distinct()
-    in_touched_hours = per_time.withColumn("h", hour_index("ts")).join(touched, [*KEYS, "h"], "left_semi").drop("h")
+    in_touched_hours = staged_pt.withColumn("h", hour_index("ts")).join(touched, [*KEYS, "h"], "left_semi").drop("h")
     recomputed = _hours_from_per_time(in_touched_hours)
     bounds = spark.read.parquet(f"{folder}/bounds")
     span = touched.groupBy(*KEYS).agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
@@ -137,6 +134,7 @@ def merge_new_rows(raw: DataFrame, folder: str, scratch: str) -> int:
     _write_partitions(spark.read.parquet(f"{scratch}/hourly"), f"{folder}/hourly")
     new_bounds.select(*KEYS, "first_h", "last_h").write.mode("overwrite").parquet(f"{scratch}/bounds")
     spark.read.parquet(f"{scratch}/bounds").write.mode("overwrite").parquet(f"{folder}/bounds")
+    _write_partitions(staged_pt, f"{folder}/per_time")
     spark.createDataFrame([(new_mark,)], "merged_through timestamp_ntz").write.mode("overwrite").parquet(f"{folder}/state")
     return changed.count()
 

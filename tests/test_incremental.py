@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
+from pluvio.operators import incremental
 from pluvio.operators.incremental import build_store, merge_new_rows, read_store
 from pluvio.plans import rollups, streams
-from pluvio.sources.readings import load_readings
+from pluvio.sources.readings import READINGS_SCHEMA, load_readings
 from tests.compare import assert_same_keyed
 
 
@@ -22,3 +25,46 @@ def test_repeated_merge_changes_nothing(spark, odd_dir, duck_odd):
     assert merge_new_rows(raw, f"{root}/store", f"{root}/m1") > 0
     assert merge_new_rows(raw, f"{root}/store", f"{root}/m2") == 0
     assert_same_keyed(read_store(spark, f"{root}/store"), duck_odd, rollups.STATION_HOURLY_SERIES_SQL, ["station_id", "variable", "ts"])
+
+
+def _reading(minute: int, published: str, value: float) -> dict:
+    # Made-up readings of one station.
+    return {
+        "station_id": "WX000001",
+        "variable": "rainfall",
+        "timestamp": f"2024-02-01T10:{minute:02}:00+08:00",
+        "update_timestamp": f"2024-02-01T{published}+08:00",
+        "reading_value": value,
+    }
+
+
+def test_stopped_merge_and_late_row_at_the_mark(spark, tmp_path, monkeypatch):
+    def table(rows):
+        return spark.createDataFrame(rows, READINGS_SCHEMA)
+
+    def stored():
+        return [(r.value, r.n) for r in read_store(spark, store).collect()]
+
+    store = f"{tmp_path}/store"
+    rows = [_reading(0, "10:01:00", 1.0)]
+    build_store(table(rows), store)
+    rows.append(_reading(0, "10:01:00", 4.0))
+    assert merge_new_rows(table(rows), store, f"{tmp_path}/late") == 1
+    assert stored() == [(2.5, 2)]
+
+    rows.append(_reading(30, "10:31:00", 0.5))
+    write, written = incremental._write_partitions, []
+
+    def stop_after_hours(df, path, mode="overwrite"):
+        if written:
+            raise RuntimeError("stopped")
+        written.append(path)
+        write(df, path, mode)
+
+    monkeypatch.setattr(incremental, "_write_partitions", stop_after_hours)
+    with pytest.raises(RuntimeError):
+        merge_new_rows(table(rows), store, f"{tmp_path}/stopped")
+    monkeypatch.setattr(incremental, "_write_partitions", write)
+    merge_new_rows(table(rows), store, f"{tmp_path}/again")
+    assert stored() == [(1.5, 3)]
+    assert merge_new_rows(table(rows), store, f"{tmp_path}/twice") == 0
