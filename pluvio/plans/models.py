@@ -24,7 +24,7 @@ from pluvio.sources.logs import load_checkpoints
 from pluvio.models.forest import fit_forest, forest_metrics, load_forest, save_forest, score
 from pluvio.plans.features import tabular_prep
 from pluvio.plans.series import station_tabular_features
-from pluvio.storage import run_folder
+from pluvio.storage import checkpoint_root, run_folder
 
 TABULAR_EXCLUDED = ("split", "ts", "target")
 
@@ -153,13 +153,16 @@ def train_tlstm_hurdle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both heads (hidden 64, dense 32, 100 epochs, batches of 1024) train on all
     train windows; weights are checkpointed every 10 epochs with sample-weighted
-    train and validation losses and validation accuracy, and a rerun resumes
-    from the latest checkpoint.
+    train and validation losses and validation accuracy. The checkpoint folder
+    follows from the windows and the settings, so a run that was stopped is taken
+    up at the next epoch.
     """
-    windows = sequence_prep(spark, tables_dir)
+    windows = sequence_prep(spark, tables_dir).checkpoint()
     folder = run_folder(spark, "train_tlstm_hurdle")
+    content = windows.agg(F.count("*"), F.bit_xor(F.xxhash64("split", "ts", F.round("target", 3)))).first()
+    store = f"{checkpoint_root(spark)}/pluvio/tlstm_hurdle/{TLSTM_EPOCHS}-{content[0]}-{content[1]}"
     params, history = train_heads(
-        windows, HURDLE_HEADS, f"{folder}/checkpoints", _run_id("train_tlstm_hurdle", tables_dir), "TLSTM_hurdle", epochs=TLSTM_EPOCHS
+        windows, HURDLE_HEADS, store, _run_id("train_tlstm_hurdle", tables_dir), "TLSTM_hurdle", epochs=TLSTM_EPOCHS
     )
     spark.createDataFrame([(h["epoch"], json.dumps(h)) for h in history], "epoch int, metrics string").write.mode("overwrite").parquet(
         f"{folder}/history"
