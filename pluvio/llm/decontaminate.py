@@ -110,12 +110,12 @@ def item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list]:
     yield block
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, share: float = 0.05, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add to every document what it shares with the benchmark.
 
     ``n_words``; ``n_hit`` (words inside any occurrence of a window); ``items`` (sorted ids, as
     strings, of the items with occurring windows; an item without an id adds hits only);
-    ``contaminated`` (some word is hit, and at least ``share`` of all). They replace columns
+    ``contaminated`` (some word is hit, and at least ``percent`` of all). They replace columns
     of the same names. Null or empty text has no words. Nothing is shuffled. A benchmark
     of more than ``block_bytes`` of text is searched for in blocks, each in all documents, so
     that tasks hold the tables of one block at a time.
@@ -142,7 +142,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13, s
         "n_hit": merged["hit"].cast("long"),
         "items": F.array_sort(F.array_distinct(F.concat(*[F.col(name)["items"] for name in names]))),
     })
-    flagged = found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * share))
+    flagged = found.withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
     return unpacked(flagged, docs.columns, "n_words", "n_hit", "items", "contaminated")
 
 

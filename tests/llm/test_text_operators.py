@@ -51,6 +51,14 @@ def test_overlap_equals_plain_search(spark, block_bytes):
         assert r.row == 1
 
 
+def test_exactly_a_twentieth_is_contaminated(spark):
+    """Whole numbers decide, so that no rounding tips a document at the limit."""
+    texts = [(n, " ".join(["hit"] * k + ["x"] * (n - k))) for k in range(1, 30) for n in (20 * k, 20 * k + 1)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = benchmark_overlap(docs, spark.createDataFrame([(1, "hit")], "item_id long, text string")).collect()
+    assert all(r.contaminated == (r.n_words % 20 == 0) for r in found)
+
+
 def test_overlap_of_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
