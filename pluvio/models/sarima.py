@@ -1,250 +1,181 @@
-"""Seasonal ARIMA (p,1,q)(P,1,0,s) fitted by the Hannan-Rissanen two-stage regression.
-
-The series ``y`` is differenced once regularly and once seasonally,
-``w_t = y_t - y_{t-1} - y_{t-s} + y_{t-s-1}``. Stage one fits a long
-autoregression to ``w`` and keeps its residuals as estimates of the innovations;
-stage two regresses ``w_t`` on ``w_{t-1}``, ``w_{t-s}``, ``w_{t-s-1}``, the lagged
-innovation ``e_{t-1}`` and optional differenced regressors. Both stages are
-least-squares fits whose Gram matrices are summed block by block over the
-series (:mod:`pluvio.operators.blocks`), so no task ever holds the whole series.
-Stationarity and invertibility are not enforced, and the estimates approximate
-exact maximum likelihood rather than reproduce it.
-
-Forecasts run the fitted recursion forward from the end of training with future
-innovations at zero; the 95% interval follows from the psi-weights of the full
-(differenced) model.
+"""Seasonal ARIMA (1,1,1)(1,1,0,s) with optional regressors, one model for every series of a table.
+
+A series ``y`` with regressors ``X`` is modelled as ``y = X b + n``. The errors ``n`` are
+differenced once regularly and once seasonally to ``u``, which follows
+``(1 - phi B)(1 - Phi B^s) u = (1 + theta B) e``. The fit is the Hannan-Rissanen regression: a
+long autoregression of ``u`` estimates the innovations ``e``, then least squares gives ``phi``,
+``Phi`` and ``theta`` under the product form of the autoregressive part. ``b`` comes from
+generalised least squares with the same long autoregression. Stationarity and invertibility are
+not enforced, and the estimates approximate exact maximum likelihood rather than reproduce it.
+
+Series are fitted side by side, each in its own group. A group holds one row per hour, so its size
+follows from the years covered and not from the number of readings.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pluvio.operators.blocks import apply_blocks
-
-ORDER = (1, 1, 1)
-SEASONAL_ORDER = (1, 1, 0, 24)
+SEASON = 24
 LONG_AR = 60
 Z95 = 1.959963984540054
 
-_GRAM = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("s", T.DoubleType())])
+MODEL_FIELDS = (
+    "order array<int>, seasonal_order array<int>, regressors array<string>, coefficients array<double>, "
+    "phi double, seasonal_phi double, theta double, sigma2 double, nobs bigint, training_end timestamp_ntz, "
+    "last_value double, last_errors array<double>, last_innovation double"
+)
 
 
-def _sum_gram(parts: DataFrame, width: int) -> np.ndarray:
-    g = np.zeros(width * width)
-    for r in parts.groupBy("pos").agg(F.sum("s").alias("s")).collect():
-        g[r["pos"]] = r["s"]
-    return g.reshape(width, width)
+def differenced(y: np.ndarray, season: int) -> np.ndarray:
+    """One regular and one seasonal difference along the first axis; empty for a series of ``season + 1`` rows or fewer."""
+    if len(y) <= season + 1:
+        return y[:0]
+    return y[season + 1 :] - y[season:-1] - y[1:-season] + y[: -season - 1]
 
 
-def _gram_frame(z: np.ndarray, width: int) -> pd.DataFrame:
-    g = z.T @ z if len(z) else np.zeros((width, width))
-    return pd.DataFrame({"pos": np.arange(width * width, dtype=np.int32), "s": g.ravel()})
+def _long_autoregression(u: np.ndarray, lags: int) -> np.ndarray:
+    past = np.lib.stride_tricks.sliding_window_view(u, lags)[:-1, ::-1]
+    return np.linalg.lstsq(past.T @ past, past.T @ u[lags:], rcond=None)[0]
 
 
-def _differenced(indexed: DataFrame, value: str, exog: Sequence[str], s: int) -> DataFrame:
-    """``w`` (and differenced regressors) for every index with a full seasonal history."""
-    cols = [value, *exog]
-    schema = T.StructType([T.StructField("idx", T.LongType())] + [T.StructField(c, T.DoubleType()) for c in cols])
+def _filtered(u: np.ndarray, a: np.ndarray) -> np.ndarray:
+    """What the autoregression ``a`` leaves unexplained of ``u``."""
+    return np.convolve(u, np.concatenate(([1.0], -a)), "valid")
 
-    def diff(pdf: pd.DataFrame) -> pd.DataFrame:
-        own = pdf["own"].to_numpy()
-        idx = pdf["idx"].to_numpy()
-        out = {"idx": []}
-        for c in cols:
-            out[c] = []
-        keep = [i for i in np.nonzero(own)[0] if i >= s + 1 and idx[i] - idx[i - s - 1] == s + 1]
-        out["idx"] = idx[keep].astype(np.int64)
-        for c in cols:
-            y = pdf[c].to_numpy(dtype=float)
-            k = np.asarray(keep, dtype=int)
-            out[c] = y[k] - y[k - 1] - y[k - s] + y[k - s - 1] if len(k) else np.zeros(0)
-        return pd.DataFrame(out)
 
-    return apply_blocks(indexed, cols, s + 1, diff, schema)
+def _arma_coefficients(u: np.ndarray, e: np.ndarray, season: int) -> tuple[float, float, float, float]:
+    """``phi, Phi, theta`` and the innovation variance, with the lag ``s + 1`` term held at ``-phi * Phi``.
 
+    The model is linear in ``Phi, theta`` for a fixed ``phi`` and in ``phi, theta`` for a fixed
+    ``Phi``, so two small regressions alternate on one cross-product matrix until they agree.
+    """
+    t = np.arange(season + 1, len(u))
+    terms = np.stack([u[t], u[t - 1], u[t - season], u[t - season - 1], e[t - 1]])
+    gram = terms @ terms.T
+    now, hour, day, both, shock = np.eye(5)
 
-def fit_sarima(indexed: DataFrame, value: str = "value", exog: Sequence[str] = (), season: int = 24, long_ar: int = LONG_AR) -> dict:
-    """Fit the (1,1,1)(1,1,0,s) model with optional regressors; returns parameters and forecast state.
+    def regress(target: np.ndarray, term: np.ndarray) -> np.ndarray:
+        x = np.stack([term, shock])
+        return np.linalg.lstsq(x @ gram @ x.T, x @ gram @ target, rcond=None)[0]
+
+    phi = 0.0
+    for _ in range(500):
+        seasonal_phi, _ = regress(now - phi * hour, day - phi * both)
+        previous, (phi, theta) = phi, regress(now - seasonal_phi * day, hour - seasonal_phi * both)
+        if abs(phi - previous) < 1e-10:
+            break
+    rest = now - phi * hour - seasonal_phi * day + phi * seasonal_phi * both - theta * shock
+    return float(phi), float(seasonal_phi), float(theta), max(float(rest @ gram @ rest), 0.0) / (len(t) - 3)
 
-    ``indexed`` holds a gap-free series numbered by ``idx`` (0, 1, ...).
-    """
-    exog = list(exog)
-    w = _differenced(indexed, value, exog, season).checkpoint()
-    m = long_ar
-    width1 = m + 1
-
-    def stage1(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[value].to_numpy(dtype=float)
-        own = pdf["own"].to_numpy()
-        rows = [np.concatenate((x[i - m : i][::-1], x[i : i + 1])) for i in np.nonzero(own)[0] if i >= m]
-        return _gram_frame(np.asarray(rows).reshape(-1, width1), width1)
-
-    g1 = _sum_gram(apply_blocks(w, [value], m, stage1, _GRAM), width1)
-    a = np.linalg.lstsq(g1[:m, :m], g1[:m, m], rcond=None)[0]
-
-    resid_schema = T.StructType(
-        [T.StructField("idx", T.LongType()), T.StructField(value, T.DoubleType()), T.StructField("e", T.DoubleType())]
-        + [T.StructField(c, T.DoubleType()) for c in exog]
-    )
 
-    def residuals(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[value].to_numpy(dtype=float)
-        own = np.nonzero(pdf["own"].to_numpy())[0]
-        keep = [i for i in own if i >= m]
-        e = [x[i] - float(a @ x[i - m : i][::-1]) for i in keep]
-        out = {"idx": pdf["idx"].to_numpy()[keep].astype(np.int64), value: x[keep], "e": np.asarray(e, dtype=float)}
-        for c in exog:
-            out[c] = pdf[c].to_numpy(dtype=float)[keep]
-        return pd.DataFrame(out)
-
-    we = apply_blocks(w, [value, *exog], m, residuals, resid_schema).checkpoint()
-    lag_s = season
-    names = ["ar.L1", f"ar.S.L{season}", f"ar.L1.S.L{season}", "ma.L1", *[f"x.{c}" for c in exog]]
-    width2 = len(names) + 2
-
-    def stage2(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[value].to_numpy(dtype=float)
-        e = pdf["e"].to_numpy(dtype=float)
-        idx = pdf["idx"].to_numpy()
-        own = pdf["own"].to_numpy()
-        rows = []
-        for i in np.nonzero(own)[0]:
-            if i < lag_s + 1 or idx[i] - idx[i - lag_s - 1] != lag_s + 1:
-                continue
-            reg = [x[i - 1], x[i - lag_s], x[i - lag_s - 1], e[i - 1], *[pdf[c].to_numpy(dtype=float)[i] for c in exog]]
-            rows.append(np.asarray([1.0] + reg + [x[i]]))
-        return _gram_frame(np.asarray(rows).reshape(-1, width2), width2)
-
-    g2 = _sum_gram(apply_blocks(we, [value, "e", *exog], lag_s + 1, stage2, _GRAM), width2)
-    k = width2 - 1
-    nobs = int(round(g2[0, 0]))
-    beta = np.linalg.lstsq(g2[1:k, 1:k], g2[1:k, k], rcond=None)[0]
-    ssr = float(g2[k, k] - beta @ g2[1:k, k])
-    sigma2 = max(ssr, 0.0) / max(nobs - (k - 1), 1)
-    tail = indexed.orderBy(F.col("idx").desc()).limit(2 * season + 2).select("idx", value).collect()
-    last_e = we.orderBy(F.col("idx").desc()).limit(1).select("e").collect()
+def fit_one(y: np.ndarray, x: np.ndarray, season: int = SEASON, long_ar: int = LONG_AR) -> dict:
+    """Fit one gap-free series ``y`` with its regressors ``x`` (one column each).
+
+    A series too short for the regressions gets zero coefficients, which forecast the last day's pattern.
+    """
+    w, dx = differenced(y, season), differenced(x, season)
+    coefficients = np.zeros(x.shape[1])
+    phi = seasonal_phi = theta = last_innovation = 0.0
+    sigma2 = float(np.mean(w**2)) if len(w) else 0.0
+    if len(w) >= 3 * long_ar + season:
+        if x.shape[1]:
+            coefficients = np.linalg.lstsq(dx, w, rcond=None)[0]
+            for _ in range(3):
+                a = _long_autoregression(w - dx @ coefficients, long_ar)
+                white = np.stack([_filtered(c, a) for c in dx.T], axis=1)
+                coefficients = np.linalg.lstsq(white, _filtered(w, a), rcond=None)[0]
+        u = w - dx @ coefficients
+        e = _filtered(u, _long_autoregression(u, long_ar))
+        phi, seasonal_phi, theta, sigma2 = _arma_coefficients(u[long_ar:], e, season)
+        last_innovation = float(e[-1])
+    errors = (y - x @ coefficients)[-(2 * season + 2) :]
     return {
-        "order": list(ORDER),
-        "seasonal_order": [SEASONAL_ORDER[0], SEASONAL_ORDER[1], SEASONAL_ORDER[2], season],
-        "names": names,
-        "params": [float(b) for b in beta],
-        "sigma2": float(sigma2),
-        "nobs": nobs,
-        "tail": [float(r[value]) for r in sorted(tail, key=lambda r: r["idx"])],
-        "last_e": float(last_e[0]["e"]) if last_e else 0.0,
-        "long_ar": m,
+        "order": [1, 1, 1],
+        "seasonal_order": [1, 1, 0, season],
+        "coefficients": coefficients.tolist(),
+        "phi": phi,
+        "seasonal_phi": seasonal_phi,
+        "theta": theta,
+        "sigma2": sigma2,
+        "nobs": len(y),
+        "last_value": float(y[-1]),
+        "last_errors": np.pad(errors, (2 * season + 2 - len(errors), 0), "edge").tolist(),
+        "last_innovation": last_innovation,
     }
 
 
-def psi_weights(phi: float, sphi: float, theta: float, season: int, n: int) -> np.ndarray:
-    """Psi-weights of ``(1-phi B)(1-Phi B^s)(1-B)(1-B^s) y = (1 + theta B) e`` up to ``n`` terms."""
-    ar = np.zeros(2 * season + 3)
-    ar[0] = 1.0
-
-    def mul(p: np.ndarray, q: dict[int, float]) -> np.ndarray:
-        out = np.zeros(len(p))
-        for lag, c in q.items():
-            out[lag:] += c * p[: len(p) - lag]
-        return out
-
-    ar = mul(ar, {0: 1.0, 1: -phi})
-    ar = mul(ar, {0: 1.0, season: -sphi})
-    ar = mul(ar, {0: 1.0, 1: -1.0})
-    ar = mul(ar, {0: 1.0, season: -1.0})
-    psi = np.zeros(n)
-    psi[0] = 1.0
-    for j in range(1, n):
-        acc = theta if j == 1 else 0.0
-        for i in range(1, min(j, len(ar) - 1) + 1):
-            acc -= ar[i] * psi[j - i]
-        psi[j] = acc
-    return psi
-
-
-def forecast_path(model: dict, steps: int, exog_future: np.ndarray | None = None) -> pd.DataFrame:
-    """Mean forecast and 95% interval for ``steps`` hours after the end of training."""
+def forecast_errors(model: dict, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of the errors ``n`` for 1 to ``steps`` hours after training."""
     season = model["seasonal_order"][3]
-    p = dict(zip(model["names"], model["params"]))
-    phi, sphi, cross, theta = p["ar.L1"], p[f"ar.S.L{season}"], p[f"ar.L1.S.L{season}"], p["ma.L1"]
-    betas = [p[n] for n in model["names"] if n.startswith("x.")]
-    y = list(model["tail"])
-    w_hist = [y[i] - y[i - 1] - y[i - season] + y[i - season - 1] for i in range(season + 1, len(y))]
-    w = [0.0] * (season + 1 - len(w_hist)) + w_hist
-    e_prev = model["last_e"]
-    preds = []
+    phi, seasonal_phi, theta = model["phi"], model["seasonal_phi"], model["theta"]
+    ar = np.array([1.0])
+    for lag, c in ((1, phi), (season, seasonal_phi), (1, 1.0), (season, 1.0)):
+        factor = np.zeros(lag + 1)
+        factor[0], factor[lag] = 1.0, -c
+        ar = np.convolve(ar, factor)
+    recent = -ar[:0:-1]
+    k = len(recent)
+    mean = np.concatenate((np.asarray(model["last_errors"])[-k:], np.zeros(steps)))
+    psi = np.concatenate((np.zeros(k), np.zeros(steps)))
     for h in range(steps):
-        wt = phi * w[-1] + sphi * w[-season] + cross * w[-season - 1] + theta * e_prev
-        if betas and exog_future is not None:
-            wt += float(np.dot(betas, exog_future[h]))
-        e_prev = 0.0
-        w.append(wt)
-        yt = wt + y[-1] + y[-season] - y[-season - 1]
-        y.append(yt)
-        preds.append(yt)
-    psi = psi_weights(phi, sphi, theta, season, steps)
-    sd = np.sqrt(model["sigma2"] * np.cumsum(psi**2))
-    preds = np.asarray(preds)
-    return pd.DataFrame({"step": np.arange(1, steps + 1), "prediction": preds, "lower": preds - Z95 * sd, "upper": preds + Z95 * sd})
-
-
-def model_frame(spark: SparkSession, model: dict, training_end, metrics: dict | None = None) -> DataFrame:
-    """The fitted model as one stored row: order, parameters, training end, state and metrics."""
-    row = (
-        json.dumps(model["order"]),
-        json.dumps(model["seasonal_order"]),
-        model["names"],
-        model["params"],
-        model["sigma2"],
-        model["nobs"],
-        training_end,
-        json.dumps({"tail": model["tail"], "last_e": model["last_e"], "long_ar": model["long_ar"]}),
-        json.dumps(metrics or {}),
-    )
-    schema = (
-        "order string, seasonal_order string, names array<string>, params array<double>, sigma2 double, nobs bigint, "
-        "training_end timestamp_ntz, state string, metrics string"
-    )
-    return spark.createDataFrame([row], schema)
+        shock = theta if h == 1 else float(h == 0)
+        mean[k + h] = recent @ mean[h : k + h] + (theta * model["last_innovation"] if h == 0 else 0.0)
+        psi[k + h] = recent @ psi[h : k + h] + shock
+    return mean[k:], np.sqrt(model["sigma2"] * np.cumsum(psi[k:] ** 2))
 
 
-def model_from_row(row) -> dict:
-    """Inverse of :func:`model_frame`."""
-    state = json.loads(row["state"])
-    return {
-        "order": json.loads(row["order"]),
-        "seasonal_order": json.loads(row["seasonal_order"]),
-        "names": list(row["names"]),
-        "params": list(row["params"]),
-        "sigma2": row["sigma2"],
-        "nobs": row["nobs"],
-        "tail": state["tail"],
-        "last_e": state["last_e"],
-        "long_ar": state["long_ar"],
-    }
+def fit_sarima(series: DataFrame, keys: Sequence[str], value: str = "value", regressors: Sequence[str] = (), season: int = SEASON) -> DataFrame:
+    """One fitted model per key, as a row that :func:`forecast_sarima` can use after storage.
+
+    ``series`` has one row per key and hour ``ts`` without missing hours or values.
+    """
+    keys, regressors = list(keys), list(regressors)
+    fields = T.StructType([series.schema[k] for k in keys] + T.StructType.fromDDL(MODEL_FIELDS).fields)
 
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("ts")
+        model = fit_one(rows[value].to_numpy(dtype=float), rows[regressors].to_numpy(dtype=float), season)
+        model |= {k: rows[k].iloc[0] for k in keys} | {"regressors": regressors, "training_end": rows["ts"].iloc[-1]}
+        return pd.DataFrame([model])[fields.names]
 
-def forecast_frame(spark: SparkSession, model: dict, horizon: int) -> DataFrame:
-    """Forecast rows ``h, prediction, lower, upper`` for ``h = 1..horizon``, computed on the executors.
+    return series.select(*keys, "ts", value, *regressors).groupBy(*keys).applyInPandas(fit, fields)
 
-    Each task reruns the cheap recursion up to the largest step it emits, so the
-    forecast never passes through the driver and needs no ordering across tasks.
+
+def forecast_sarima(models: DataFrame, future: DataFrame, keys: Sequence[str], value: str = "value", regressors: Sequence[str] = ()) -> DataFrame:
+    """Forecast every row of ``future`` from its key's stored model, without refitting: ``keys, ts, step, actual, prediction, lower, upper``.
+
+    ``step`` numbers a key's rows from 1. A row is forecast as many hours ahead as it lies after the
+    end of training; a row at that end has its known value and an interval of no width. ``future``
+    holds the regressors that the models were fitted with. Keys without a model are left out.
     """
-    schema = "h long, prediction double, lower double, upper double"
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = int(pdf["id"].max())
-            path = forecast_path(model, top)
-            sel = path.iloc[pdf["id"].to_numpy() - 1]
-            yield pd.DataFrame({"h": pdf["id"].to_numpy(), "prediction": sel["prediction"].to_numpy(), "lower": sel["lower"].to_numpy(), "upper": sel["upper"].to_numpy()})
-
-    return spark.range(1, horizon + 1).mapInPandas(run, schema)
+    keys, regressors = list(keys), list(regressors)
+    fields = T.StructType(
+        [future.schema[k] for k in keys]
+        + T.StructType.fromDDL("ts timestamp_ntz, step int, actual double, prediction double, lower double, upper double").fields
+    )
+
+    def forecast(stored: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if stored.empty or rows.empty:
+            return pd.DataFrame(columns=fields.names)
+        model = stored.iloc[0].to_dict()
+        if list(model["regressors"]) != regressors:
+            raise ValueError(f"the model was fitted with regressors {list(model['regressors'])}, not {regressors}")
+        rows = rows.sort_values("ts")
+        ahead = ((rows["ts"] - model["training_end"]) // pd.Timedelta(hours=1)).to_numpy()
+        mean, deviation = forecast_errors(model, max(int(ahead.max()), 1))
+        at = np.maximum(ahead, 1) - 1
+        known = ahead <= 0
+        level = mean[at] + rows[regressors].to_numpy(dtype=float) @ np.asarray(model["coefficients"], dtype=float)
+        prediction = np.where(known, model["last_value"], level)
+        margin = np.where(known, 0.0, Z95 * deviation[at])
+        out = rows[[*keys, "ts"]].assign(step=np.arange(1, len(rows) + 1), actual=rows[value].astype(float), prediction=prediction)
+        return out.assign(lower=prediction - margin, upper=prediction + margin)
+
+    needed = future.select(*keys, "ts", value, *regressors)
+    return models.groupBy(*keys).cogroup(needed.groupBy(*keys)).applyInPandas(forecast, fields)

@@ -7,6 +7,8 @@ however many readings feed it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,30 +29,50 @@ LOOKBACK = 24
 BATCH_SIZE = 1024
 
 
-def tabular_features(panel: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Panel rows with deltas, elapsed time, next-row rainfall target and all 36 calendar dummies.
+def tabular_features(
+    panel: DataFrame,
+    keys: list[str] | None = None,
+    columns: Sequence[str] = VARIABLES,
+    target: str = "rainfall",
+    horizon: int = 1,
+    deltas: bool = True,
+) -> DataFrame:
+    """Panel rows of ``columns`` with deltas, elapsed time, the ``target`` column ``horizon`` rows ahead and all 36 calendar dummies.
 
     Offsets are taken over complete rows, so they span gaps; rows without a delta
     or a target (the first and the last of each key) are dropped.
     """
     keys = keys or []
-    complete = panel.dropna(subset=list(VARIABLES))
-    feats = complete.select(
+    changes = [delta(keys, "ts", c).alias(f"{c}_delta") for c in columns] if deltas else []
+    feats = panel.dropna(subset=list(columns)).select(
         *keys,
         "ts",
-        *VARIABLES,
-        *[delta(keys, "ts", v).alias(f"{v}_delta") for v in VARIABLES],
+        *columns,
+        *changes,
         elapsed_hours(keys, "ts").alias("elapsed_time"),
-        lead_target(keys, "ts", "rainfall").alias("target"),
+        lead_target(keys, "ts", target, horizon).alias("target"),
         *calendar_dummies("ts"),
     )
-    return feats.dropna(subset=[*DELTAS, "target"])
+    return feats.dropna(subset=[*(f"{c}_delta" for c in columns if deltas), "target"])
+
+
+def tabular_sides(panel: DataFrame, cutoff: str = HOLDOUT_START, **features) -> DataFrame:
+    """:func:`tabular_features` split at ``cutoff``, with the cutoff row on both sides."""
+    return split_at_time(tabular_features(panel, **features), "ts", cutoff, boundary="both")
+
+
+def sequence_windows(
+    panel: DataFrame, cutoff: str = HOLDOUT_START, lookback: int = LOOKBACK, batch_size: int = BATCH_SIZE, **features
+) -> DataFrame:
+    """Lookback windows over every column of :func:`tabular_sides` but the elapsed time, which stands apart."""
+    rows = tabular_sides(panel, cutoff, **features).withColumn("occurrence", occurrence_label("target"))
+    steps = [c for c in rows.columns if c not in ("split", "ts", "elapsed_time", "target", "occurrence")]
+    return lookback_windows(rows, ["split"], steps, lookback, batch_size)
 
 
 def tabular_prep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table for the tree model, split at 2024-01-01 with the cutoff row on both sides."""
-    feats = split_at_time(tabular_features(city_panel(spark, tables_dir)), "ts", HOLDOUT_START, boundary="both")
-    return feats.select("split", "ts", *VARIABLES, *DELTAS, "elapsed_time", "target", *CALENDAR)
+    return tabular_sides(city_panel(spark, tables_dir)).select("split", "ts", *VARIABLES, *DELTAS, "elapsed_time", "target", *CALENDAR)
 
 
 TABULAR_PREP_SQL = "WITH" + PANEL_CTE + """,
@@ -107,17 +129,12 @@ def lookback_windows(
     return numbered.withColumn("batch", F.floor((F.col("_k") - 1) / batch_size).cast("int")).drop("_k")
 
 
-def sequence_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tabular rows of each split with their occurrence label."""
-    return tabular_prep(spark, tables_dir).withColumn("occurrence", occurrence_label("target"))
-
-
 def sequence_prep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """24-hour lookback windows of 46 features with elapsed times, next-hour rainfall and occurrence labels."""
-    return lookback_windows(sequence_rows(spark, tables_dir), ["split"], SEQUENCE_FEATURES)
+    return sequence_windows(city_panel(spark, tables_dir))
 
 
-SEQUENCE_PREP_SQL = "WITH tab AS (" + TABULAR_PREP_SQL.replace("WITH", "WITH", 1) + """),
+SEQUENCE_PREP_SQL = "WITH tab AS (" + TABULAR_PREP_SQL + """),
 w AS (
   SELECT split, ts,
     list([""" + ", ".join(f"CAST({c} AS FLOAT)" for c in SEQUENCE_FEATURES) + """]) OVER win AS x,
@@ -146,11 +163,11 @@ def encoder_samples(panel: DataFrame, cutoff: str = HOLDOUT_START, window: int =
     grid hours before the decoder's ``horizon`` hours, all inside the side.
     Rainfall and covariates are centred and scaled by the training mean and
     deviation; ``center`` and ``scale`` of the target travel with each sample for
-    inversion. Month, hour and ``time_idx`` are known ahead, so the decoder carries
-    them and no target.
+    inversion. The decoder carries all but the target: ``time_idx``, month, hour and the
+    covariates of its own hours, for models that are given a weather forecast.
     """
     cols = ["rainfall", *ENCODER_COVARIATES]
-    complete = panel.dropna(subset=cols).withColumn("h", hour_index("ts"))
+    complete = panel.dropna(subset=cols).withColumn("h", hour_index("ts")).checkpoint()
     start = complete.agg(F.min("h")).first()[0]
     sides = complete.withColumn("split", F.when(F.col("ts") < F.lit(cutoff).cast("timestamp_ntz"), "train").otherwise("test"))
     stats = sides.where(F.col("split") == "train").agg(
@@ -163,7 +180,7 @@ def encoder_samples(panel: DataFrame, cutoff: str = HOLDOUT_START, window: int =
         mu, sd = stats[f"mu_{c}"] or 0.0, stats[f"sd_{c}"] or 1.0
         return ((F.col(c) - F.lit(mu)) / F.lit(sd)).cast("float").alias(c)
 
-    known = ["time_idx", "month", "hour"]
+    known = ["time_idx", "month", "hour", *ENCODER_COVARIATES]
     steps = grid.select(
         "split",
         from_hour_index("h").alias("ts"),

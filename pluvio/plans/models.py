@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from pluvio.functions.timeparse import hour_index
-from pluvio.models.sarima import fit_sarima, forecast_frame, model_frame, model_from_row
-from pluvio.operators.blocks import consecutive_index
-from pluvio.operators.metrics import regression_metrics
-from pluvio.plans.series import univariate_prep
 import json
+import zlib
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pluvio.functions.gates import hurdle_gates, sigmoid
+from pluvio.models.forest import fit_forest, forest_metrics, load_forest, save_forest, score
+from pluvio.models.sarima import fit_sarima, forecast_sarima
 from pluvio.models.tlstm_jobs import score_windows, tensors_to_heads, train_heads
 from pluvio.operators.features import occurrence_label
+from pluvio.operators.metrics import regression_metrics
 from pluvio.plans.checkpoints import latest_tensors
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-
-from pluvio.plans.features import ENCODER_COVARIATES, encoder_prep, lookback_windows, sequence_prep
+from pluvio.plans.common import station_rainfall, variable_hourly
+from pluvio.plans.features import ENCODER_COVARIATES, encoder_prep, lookback_windows, sequence_prep, tabular_prep
+from pluvio.plans.profiling import VALID_RANGES
+from pluvio.plans.series import station_tabular_features, univariate_prep, univariate_sides
 from pluvio.sources.logs import load_checkpoints
-from pluvio.models.forest import fit_forest, forest_metrics, load_forest, save_forest, score
-from pluvio.plans.features import tabular_prep
-from pluvio.plans.series import station_tabular_features
 from pluvio.storage import checkpoint_root, run_folder
 
 TABULAR_EXCLUDED = ("split", "ts", "target")
@@ -61,81 +59,65 @@ def multi_station_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("station_id", "ts", "target", F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
 
 
-def _univariate_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    uv = univariate_prep(spark, tables_dir)
-    train = uv.where(F.col("split") == "train").select("ts", "value")
-    test = uv.where(F.col("split") == "test").select("ts", "value")
-    return train, test
+#: City-wide regressor of the stations' seasonal models.
+STATION_REGRESSORS = ["relative_humidity"]
 
 
-def fit_seasonal_model(train: DataFrame) -> tuple[dict, object]:
-    """Fit the seasonal ARIMA to a gap-free hourly series ``ts, value``; returns the model and training end."""
-    indexed = consecutive_index(train, "ts", F.floor(hour_index("ts") / 720)).checkpoint()
-    end = train.agg(F.max("ts")).first()[0]
-    return fit_sarima(indexed, "value"), end
+def station_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's hourly rainfall, split at the holdout start and filled per side, beside the city's relative humidity.
 
+    Hours outside the valid range of their variable, such as those with a failed sensor, count as missing.
+    """
 
-def sarimax_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the seasonal ARIMA (1,1,1)(1,1,0,24) to the training rainfall; returns the stored model row."""
-    train, _ = _univariate_sides(spark, tables_dir)
-    model, end = fit_seasonal_model(train)
-    folder = run_folder(spark, "sarimax_fit")
-    model_frame(spark, model, end).write.mode("overwrite").parquet(f"{folder}/model")
-    return spark.read.parquet(f"{folder}/model")
+    def valid(hourly: DataFrame, variable: str) -> DataFrame:
+        return hourly.withColumn("value", F.when(F.col("value").between(*VALID_RANGES[variable]), F.col("value")))
 
+    rain = univariate_sides(valid(station_rainfall(spark, tables_dir), "rainfall"), ["station_id"])
+    city = variable_hourly(spark, tables_dir).where(F.col("variable") == "relative_humidity")
+    humidity = univariate_sides(valid(city, "relative_humidity"), [])
+    return rain.join(humidity.withColumnRenamed("value", "relative_humidity"), ["split", "ts"])
 
-def forecast_from_store(spark: SparkSession, model_path: str, test: DataFrame) -> DataFrame:
-    """Reload a stored seasonal model and forecast every test row from the end of training, matched on time.
 
-    ``step`` numbers the test rows from 1; the horizon of a row is its distance in
-    hours from the training end (a row at the training end itself gets its known
-    value and a zero-width interval).
+def sarimax_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit a seasonal ARIMA (1,1,1)(1,1,0,24) with the city's humidity as regressor to every station's training rainfall.
+
+    Returns the stored models, one row per station.
     """
-    row = spark.read.parquet(model_path).first()
-    model = model_from_row(row)
-    end = row["training_end"]
-    numbered = test.withColumn("step", F.row_number().over(Window.orderBy("ts")).cast("int")).withColumn(
-        "h", (hour_index("ts") - hour_index(F.lit(end).cast("timestamp_ntz"))).cast("long")
-    )
-    horizon = numbered.agg(F.max("h")).first()[0] or 0
-    path = forecast_frame(spark, model, max(int(horizon), 1))
-    known = float(model["tail"][-1])
-    joined = numbered.join(path, "h", "left")
-    inside = F.col("h") <= 0
-    return joined.select(
-        "ts",
-        "step",
-        F.col("value").alias("actual"),
-        F.when(inside, F.lit(known)).otherwise(F.col("prediction")).alias("prediction"),
-        F.when(inside, F.lit(known)).otherwise(F.col("lower")).alias("lower"),
-        F.when(inside, F.lit(known)).otherwise(F.col("upper")).alias("upper"),
-    )
+    return _store_station_models(spark, station_sides(spark, tables_dir), "sarimax_fit")
+
+
+def _store_station_models(spark: SparkSession, sides: DataFrame, job: str) -> DataFrame:
+    folder = run_folder(spark, job)
+    models = fit_sarima(sides.where(F.col("split") == "train"), ["station_id"], regressors=STATION_REGRESSORS)
+    models.write.parquet(f"{folder}/models")
+    return spark.read.parquet(f"{folder}/models")
 
 
 def sarimax_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and store the seasonal model, then reload it and forecast the whole test span without refitting."""
-    train, test = _univariate_sides(spark, tables_dir)
-    model, end = fit_seasonal_model(train)
-    folder = run_folder(spark, "sarimax_forecast")
-    model_frame(spark, model, end).write.mode("overwrite").parquet(f"{folder}/model")
-    return forecast_from_store(spark, f"{folder}/model", test)
+    """Forecast every station's test span from the end of its training, with stored models and no refit.
+
+    The humidity observed in the test span enters as regressor, so the forecasts tell how well the
+    models explain rainfall once humidity is known; a live forecast has to bring forecast humidity.
+    """
+    sides = station_sides(spark, tables_dir).checkpoint()
+    models = _store_station_models(spark, sides, "sarimax_forecast")
+    return forecast_sarima(models, sides.where(F.col("split") == "test"), ["station_id"], regressors=STATION_REGRESSORS)
 
 
 def train_sarima(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seasonal ARIMA on training rainfall, forecast over the whole holdout from one origin with 95% intervals.
+    """Seasonal ARIMA on the city's training rainfall, forecast over the whole holdout from one origin with 95% intervals.
 
     The fitted parameters are stored with order and training end, reloaded to
     forecast without refitting, and stored again with the holdout metrics.
     """
-    train, test = _univariate_sides(spark, tables_dir)
-    model, end = fit_seasonal_model(train)
+    sides = univariate_prep(spark, tables_dir).withColumn("variable", F.lit("rainfall")).checkpoint()
     folder = run_folder(spark, "train_sarima")
-    model_frame(spark, model, end).write.mode("overwrite").parquet(f"{folder}/model")
-    out = forecast_from_store(spark, f"{folder}/model", test).checkpoint()
-    m = regression_metrics(out, [], "prediction", "actual").first()
-    metrics = {"mae": m["mae"], "rmse": m["rmse"], "mse": m["mse"], "r2": m["r2"], "n": m["n"]}
-    model_frame(spark, model, end, metrics).write.mode("overwrite").parquet(f"{folder}/model_with_metrics")
-    return out
+    fit_sarima(sides.where(F.col("split") == "train"), ["variable"]).write.parquet(f"{folder}/model")
+    model = spark.read.parquet(f"{folder}/model")
+    out = forecast_sarima(model, sides.where(F.col("split") == "test"), ["variable"]).checkpoint()
+    metrics = regression_metrics(out, ["variable"], "prediction", "actual")
+    model.join(metrics, "variable", "left").write.parquet(f"{folder}/model_with_metrics")
+    return out.drop("variable")
 
 
 HURDLE_HEADS = {"amount": "mse", "occurrence": "bce"}
@@ -143,8 +125,6 @@ TLSTM_EPOCHS = 100
 
 
 def _run_id(name: str, tables_dir: str) -> int:
-    import zlib
-
     return zlib.crc32(f"{name}:{tables_dir}".encode())
 
 
@@ -181,38 +161,31 @@ def stored_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookback_windows(rows, ["split"], feats)
 
 
-def tlstm_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every 24-hour window with each stored run's latest checkpoint and each of its heads.
+def tlstm_score(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Score every 24-hour window with the latest checkpoint of one stored run: one row per window and head.
 
-    A head named ``occurrence`` is a classifier (its output is a logit, reported
-    with its probability); other heads regress the amount.
+    Without ``run_id`` the run saved last is taken. A head named ``occurrence`` is a classifier
+    (its output is a logit, reported with its probability); other heads regress the amount.
     """
-    tensors = latest_tensors(load_checkpoints(spark, tables_dir)).select("run_id", "model", "tensor_name", "shape", "weights").collect()
-    by_run: dict[int, list] = {}
-    for r in tensors:
-        by_run.setdefault(r["run_id"], []).append(r)
-    windows = stored_windows(spark, tables_dir).checkpoint()
-    parts = []
-    for run_id, rows in sorted(by_run.items()):
-        heads = tensors_to_heads(rows)
-        scored = score_windows(windows, heads, keep=["split", "ts"])
-        for head in heads:
-            kind = "classifier" if head == "occurrence" else "regressor"
-            out = scored.select(
-                F.lit(run_id).cast("long").alias("run_id"),
-                F.lit(rows[0]["model"]).alias("model"),
-                F.lit(head).alias("head"),
-                F.lit(kind).alias("kind"),
-                "split",
-                "ts",
-                F.col(f"out_{head}").alias("output"),
-                (sigmoid(f"out_{head}") if kind == "classifier" else F.lit(None).cast("double")).alias("probability"),
-            )
-            parts.append(out)
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    stored = load_checkpoints(spark, tables_dir).where(F.col("model").startswith("TLSTM"))
+    if run_id is None:
+        run_id = stored.agg(F.max_by("run_id", F.struct("saved_at", "run_id"))).first()[0]
+    tensors = latest_tensors(stored.where(F.col("run_id") == run_id)).select("model", "tensor_name", "shape", "weights").collect()
+    heads = tensors_to_heads(tensors)
+    scored = score_windows(stored_windows(spark, tables_dir), heads, keep=["split", "ts"])
+
+    def result(head: str) -> F.Column:
+        classifier = head == "occurrence"
+        return F.struct(
+            F.lit(head).alias("head"),
+            F.lit("classifier" if classifier else "regressor").alias("kind"),
+            F.col(f"out_{head}").alias("output"),
+            (sigmoid(f"out_{head}") if classifier else F.lit(None).cast("double")).alias("probability"),
+        )
+
+    rows = scored.select("split", "ts", F.inline(F.array(*[result(h) for h in heads])))
+    model = tensors[0]["model"]
+    return rows.select(F.lit(run_id).cast("long").alias("run_id"), F.lit(model).alias("model"), "head", "kind", "split", "ts", "output", "probability")
 
 
 def train_exogenous(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.timeparse import from_hour_index, hour_index
 from pluvio.operators.features import calendar_dummies, delta, difference as differenced, elapsed_hours, lead_target, occurrence_label
-from pluvio.operators.impute import forward_fill, rolling_mean_fill
+from pluvio.operators.impute import causal_impute, forward_fill, rolling_mean_fill
 from pluvio.operators.quality import gap_runs as runs_between
 from pluvio.operators.rollup import hourly_means
 from pluvio.operators.split import split_at_time, split_by_fraction as fraction_split
@@ -317,11 +317,19 @@ FROM kept WHERE ts >= TIMESTAMP '2024-01-01 00:00:00'
 """
 
 
+def univariate_sides(hourly: DataFrame, keys: list[str], cutoff: str = HOLDOUT_START, method: str = "ffill") -> DataFrame:
+    """Each key's hourly ``ts, value`` series split at ``cutoff`` (that hour is on both sides), every side imputed on its own.
+
+    ``method`` is 'ffill' or 'rolling_mean'. Hours that stay without a value are dropped.
+    """
+    sides = split_at_time(hourly.select(*keys, "ts", "value"), "ts", cutoff, boundary="both")
+    filled = causal_impute(sides, [*keys, "split"], "ts", "value", method)
+    return filled.where(F.col("value").isNotNull()).select(*keys, "split", "ts", "value")
+
+
 def univariate_prep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly rainfall series split at the holdout start, each side forward-filled on its own."""
-    series = split_at_time(rainfall_hourly(spark, tables_dir), "ts", HOLDOUT_START, boundary="both")
-    filled = forward_fill(series, ["split"], "ts", ["value"])
-    return filled.where(F.col("value").isNotNull()).select("split", "ts", "value")
+    return univariate_sides(rainfall_hourly(spark, tables_dir), [])
 
 
 UNIVARIATE_PREP_SQL = "WITH" + VARIABLE_HOURLY_CTE + """,

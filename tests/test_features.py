@@ -33,18 +33,46 @@ def test_sequence_prep_matches_reference_sql(spark, tables_dir, duck):
     assert np.allclose(np.stack(got["t"]), np.stack(exp["t"]))
 
 
-def test_fixture_two_sensor_windows(spark):
-    # Two identical 50-hour ramps: earliest window values 0..4, elapsed 0,1,1,1,1, label 5.
-    start = dt.datetime(2023, 1, 1)
-    rows = [(start + dt.timedelta(hours=i), float(i)) for i in range(50)]
-    df = spark.createDataFrame(rows, "ts timestamp_ntz, s double")
-    feats = df.select("ts", "s", elapsed_hours([], "ts").alias("elapsed_time"), lead_target([], "ts", "s").alias("target")).dropna()
-    feats = feats.withColumn("occurrence", F.lit(0)).withColumn("split", F.lit("train"))
-    w = features.lookback_windows(feats, ["split"], ["s"], lookback=5, batch_size=8).orderBy("ts").collect()
-    assert len(w) == 45
-    assert [v[0] for v in w[0].x] == [0.0, 1.0, 2.0, 3.0, 4.0]
-    assert w[0].t == [0.0, 1.0, 1.0, 1.0, 1.0] and w[0].target == 5.0
-    assert [r.batch for r in w[:9]] == [0] * 8 + [1]
+def hourly_ramp(spark, hours: int, *sensors: str):
+    rows = [(dt.datetime(2023, 1, 1) + dt.timedelta(hours=i), *[float(i)] * len(sensors)) for i in range(hours)]
+    return spark.createDataFrame(rows, "ts timestamp_ntz, " + ", ".join(f"{s} double" for s in sensors))
+
+
+def test_two_sensor_windows(spark):
+    panel = hourly_ramp(spark, 50, "sensor1", "sensor2")
+    options = {"columns": ["sensor1", "sensor2"], "target": "sensor1", "deltas": False}
+    windows = features.sequence_windows(panel, "2023-01-02", lookback=5, batch_size=8, **options).orderBy("ts").collect()
+    train = [w for w in windows if w.split == "train"]
+    assert len(train) == len(windows) - len(train) == 21
+    assert {(len(w.x), len(w.x[0]), len(w.t)) for w in windows} == {(5, 38, 5)}
+    assert [step[0] for step in train[0].x] == [0.0, 1.0, 2.0, 3.0, 4.0]
+    assert train[0].t == [0.0, 1.0, 1.0, 1.0, 1.0] and train[0].target == 5.0
+    assert [w.batch for w in train] == [0] * 8 + [1] * 8 + [2] * 5
+
+
+def test_one_sensor_table_and_horizon(spark):
+    panel = hourly_ramp(spark, 40, "sensor")
+    options = {"columns": ["sensor"], "target": "sensor", "deltas": False}
+    rows = features.tabular_sides(panel, "2023-01-01 20:00:00", **options).collect()
+    assert sorted(r.split for r in rows) == ["test"] * 19 + ["train"] * 21
+    assert all(r.target == r.sensor + 1 and r.m_1 == 1 and r.m_2 == 0 for r in rows)
+    ahead = features.tabular_features(panel, horizon=3, **options).collect()
+    assert len(ahead) == 37 and all(r.target == r.sensor + 3 for r in ahead)
+
+
+def test_univariate_sides_fill_from_their_own_side(spark):
+    from pluvio.plans.series import univariate_sides
+
+    hours = [(dt.datetime(2023, 1, 1) + dt.timedelta(hours=i), None if i % 5 == 0 else float(i)) for i in range(48)]
+    df = spark.createDataFrame(hours, "ts timestamp_ntz, value double")
+    sides = univariate_sides(df, [], "2023-01-01 23:00:00").collect()
+    train = {r.ts: r.value for r in sides if r.split == "train"}
+    test = {r.ts: r.value for r in sides if r.split == "test"}
+    assert (len(train), len(test)) == (23, 25)
+    filled = {ts: v if v is not None else float(i - 1) for i, (ts, v) in enumerate(hours)}
+    assert all(filled[ts] == v for ts, v in [*train.items(), *test.items()])
+    means = univariate_sides(df, [], "2023-01-01 23:00:00", method="rolling_mean").where("split = 'train'").orderBy("ts").collect()
+    assert means[4].value == pytest.approx((1 + 2 + 3 + 4) / 4)
 
 
 def test_label_and_elapsed_span_gaps(spark):

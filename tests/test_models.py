@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pluvio.models.sarima import MODEL_FIELDS, fit_sarima, forecast_sarima
 from pluvio.plans import features, models, series
 
 
@@ -30,29 +32,67 @@ def test_multi_station_forest_rows(spark, tables_dir):
     assert bad == 0
 
 
-def test_sarima_recovers_known_parameters(spark):
-    from pluvio.models.sarima import fit_sarima
-    from pluvio.operators.blocks import consecutive_index
-
-    # Simulated series of the configured model shape with known coefficients.
-    rng = np.random.default_rng(7)
-    n, s = 6000, 24
-    phi, sphi, theta = 0.5, 0.3, 0.4
-    e = rng.normal(size=n)
-    w = np.zeros(n)
-    for t in range(s + 1, n):
-        w[t] = phi * w[t - 1] + sphi * w[t - s] - phi * sphi * w[t - s - 1] + e[t] + theta * e[t - 1]
-    y = np.zeros(n)
-    for t in range(s + 1, n):
-        y[t] = w[t] + y[t - 1] + y[t - s] - y[t - s - 1]
-    df = spark.createDataFrame([(int(i), float(v)) for i, v in enumerate(y)], "t long, value double")
-    idx = consecutive_index(df, "t", F.floor(F.col("t") / 500))
-    model = fit_sarima(idx, "value")
-    p = dict(zip(model["names"], model["params"]))
-    assert p["ar.L1"] == pytest.approx(phi, abs=0.08)
-    assert p["ar.S.L24"] == pytest.approx(sphi, abs=0.08)
-    assert p["ma.L1"] == pytest.approx(theta, abs=0.08)
-    assert model["sigma2"] == pytest.approx(1.0, abs=0.1)
+def seasonal_walk(seed: int, n: int, phi: float, seasonal_phi: float, theta: float) -> np.ndarray:
+    """A simulated (1,1,1)(1,1,0,24) series with unit innovations."""
+    e = np.random.default_rng(seed).normal(size=n)
+    w, y = np.zeros(n), np.zeros(n)
+    for t in range(25, n):
+        w[t] = phi * w[t - 1] + seasonal_phi * w[t - 24] - phi * seasonal_phi * w[t - 25] + e[t] + theta * e[t - 1]
+        y[t] = w[t] + y[t - 1] + y[t - 24] - y[t - 25]
+    return y
+
+
+def test_seasonal_models_recover_the_parameters_of_each_series(spark):
+    n, start = 6000, dt.datetime(2020, 1, 1)
+    x = np.random.default_rng(1).normal(size=n).cumsum()
+    series = {"a": seasonal_walk(7, n, 0.5, 0.3, 0.4) + 2.5 * x, "b": seasonal_walk(8, n, -0.4, -0.5, 0.2)}
+    rows = [(k, start + dt.timedelta(hours=i), float(y[i]), float(x[i])) for k, y in series.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "series string, ts timestamp_ntz, value double, x double")
+    fitted = {r.series: r for r in fit_sarima(df, ["series"], regressors=["x"]).collect()}
+    expected = {"a": (0.5, 0.3, 0.4, 2.5), "b": (-0.4, -0.5, 0.2, 0.0)}
+    for key, values in expected.items():
+        m = fitted[key]
+        assert (m.phi, m.seasonal_phi, m.theta, m.coefficients[0]) == pytest.approx(values, abs=0.08)
+        assert m.sigma2 == pytest.approx(1.0, abs=0.1)
+        assert m.training_end == start + dt.timedelta(hours=n - 1)
+
+
+def test_seasonal_forecast_follows_the_model_equation(spark):
+    """Two steps ahead by hand, from coefficients, last errors and the regressor's future values."""
+    y, end = seasonal_walk(3, 60, 0.0, 0.0, 0.0), dt.datetime(2020, 1, 1)
+    phi, seasonal_phi, theta, b, last = 0.5, 0.3, 0.4, 2.0, 0.7
+    model = (["1"], [1, 1, 1], [1, 1, 0, 24], ["x"], [b], phi, seasonal_phi, theta, 4.0, 60, end, 9.0, [float(v) for v in y[-50:]], last)
+    stored = spark.createDataFrame([(model[0][0], *model[1:])], "k string, " + MODEL_FIELDS)
+    future = [("1", end + dt.timedelta(hours=h), 1.0, float(h)) for h in (0, 1, 2)]
+    out = forecast_sarima(stored, spark.createDataFrame(future, "k string, ts timestamp_ntz, value double, x double"), ["k"], regressors=["x"])
+    rows = out.orderBy("step").collect()
+    w = [*[y[t] - y[t - 1] - y[t - 24] + y[t - 25] for t in range(35, 60)]]
+    n = list(y)
+    for shock in (theta * last, 0.0):
+        w.append(phi * w[-1] + seasonal_phi * w[-24] - phi * seasonal_phi * w[-25] + shock)
+        n.append(w[-1] + n[-1] + n[-24] - n[-25])
+    assert [r.prediction for r in rows] == pytest.approx([9.0, n[60] + b, n[61] + 2 * b])
+    psi = 1 + phi + theta
+    assert [r.upper - r.prediction for r in rows] == pytest.approx([0.0, 1.96 * 2, 1.96 * 2 * math.sqrt(1 + psi**2)], rel=1e-4)
+
+
+def test_short_and_constant_series_repeat_the_last_day(spark):
+    start = dt.datetime(2020, 1, 1)
+    rows = [("short", start + dt.timedelta(hours=i), 5.0) for i in range(3)]
+    rows += [("constant", start + dt.timedelta(hours=i), 2.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "series string, ts timestamp_ntz, value double")
+    future = df.groupBy("series").agg((F.max("ts") + F.expr("INTERVAL 5 HOURS")).alias("ts"), F.lit(0.0).alias("value"))
+    out = {r.series: r for r in forecast_sarima(fit_sarima(df, ["series"]), future, ["series"]).collect()}
+    assert out["short"].prediction == pytest.approx(5.0) and out["constant"].prediction == pytest.approx(2.0)
+
+
+def test_station_models_and_forecasts(spark, small_dir):
+    fitted = models.sarimax_fit(spark, small_dir).toPandas()
+    out = models.sarimax_forecast(spark, small_dir).toPandas()
+    assert fitted["station_id"].is_unique and len(fitted) > 1
+    assert set(out["station_id"]) <= set(fitted["station_id"])
+    assert np.isfinite(out[["prediction", "lower", "upper"]].to_numpy()).all()
+    assert not out.duplicated(["station_id", "ts"]).any()
 
 
 def test_train_sarima_covers_test_rows(spark, tables_dir):
@@ -65,8 +105,6 @@ def test_train_sarima_covers_test_rows(spark, tables_dir):
 
 
 def test_train_exogenous_is_finite_and_on_test_period(spark, tables_dir):
-    import datetime as dt
-
     out = models.train_exogenous(spark, tables_dir).toPandas()
     assert len(out) > 0 and np.isfinite(out["prediction"]).all()
     assert (out["ts"] >= dt.datetime(2024, 1, 1)).all()
