@@ -107,3 +107,14 @@ def ingest_readings(
     spark = raw.sparkSession
     stored = spark.read.parquet(out_path)
     return stored.select("station_id", "variable", "ts", "updated_at", "value", "unit", F.col("year").cast("int"))
+
+
+def write_partitioned_series(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows with ``variable`` and ``ts`` by variable and year, replacing what ``path`` holds; returns the store.
+
+    Folders are named by the variable. The name also stays in the rows, since folder names cannot
+    tell an empty name from none.
+    """
+    laid_out = rows.withColumns({"name": F.col("variable"), "year": F.year("ts")})
+    laid_out.hint("rebalance", "name", "year").write.mode("overwrite").partitionBy("name", "year").parquet(path)
+    return rows.sparkSession.read.schema(laid_out.schema).parquet(path).drop("name")
