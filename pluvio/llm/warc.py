@@ -137,14 +137,16 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
 
     The result has ``uri``, ``records`` and ``bytes`` of every complete archive. A task that is
     run again writes new files, and only those of the run that counts are listed. Null html is
-    an empty payload, null urls are left out, and pages without an id never refer to others. Of equal payloads, the page with the smallest
-    id has the ``response`` and the others ``revisit`` it.
+    an empty payload, null urls are left out, and pages without an id never refer to others. Of
+    equal payloads, the page with the smallest id has the ``response`` and the others ``revisit``
+    it. Rows that share an id are judged each by its own payload.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    digests = materialize(pages.select("page_id", F.unhex(F.sha1(payload)).alias("digest")), "payload-digests")
+    digest = F.unhex(F.sha1(payload)).alias("digest")
+    digests = materialize(pages.select("page_id", digest), "payload-digests")
     same = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
     repeats = materialize(same.select("digest", "first"), "repeated-payloads")
-    revisits = digests.join(repeats, "digest").where("page_id > first").select("page_id", F.col("first").alias("refers_to")).distinct()
+    revisits = digests.join(repeats, "digest").where("page_id > first").select("page_id", "digest", F.col("first").alias("refers_to")).distinct()
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         archive, done = None, []
@@ -159,7 +161,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
             done.append(archive.close())
         yield pd.DataFrame(done, columns=["uri", "records", "bytes"])
 
-    rows = pages.select("page_id", "url", payload.alias("payload")).join(revisits, "page_id", "left")
+    rows = pages.select("page_id", "url", payload.alias("payload"), digest).join(revisits, ["page_id", "digest"], "left").drop("digest")
     rows = rows.withColumns({name: F.col(name).cast("string") for name in ("page_id", "refers_to")})
     return materialize(rows.mapInPandas(write, "uri string, records long, bytes long"), "archives")
 

@@ -81,6 +81,16 @@ def test_archives_give_back_every_payload(spark, tmp_path, monkeypatch):
     assert read_archives(write_archives(table.limit(0), f"file://{tmp_path}/none")).count() == 0
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    pages = [(1, "a", "one"), (2, "b", "two"), (5, "c", "one"), (5, "d", "two"), (5, "e", "own")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = read_archives(write_archives(table, f"file://{tmp_path}/ids")).collect()
+    assert {(r.url, r.record_type, r.refers_to) for r in found} == {
+        ("a", "response", None), ("b", "response", None), ("c", "revisit", 1), ("d", "revisit", 2), ("e", "response", None)
+    }
+    assert len(found) == len(pages)
+
+
 def test_archive_starts_with_its_dictionary(spark, tables_dir):
     assert archived_pages(spark, tables_dir).count() == spark.read.parquet(f"{tables_dir}/pages.parquet").count()
 
