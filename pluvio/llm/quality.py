@@ -82,7 +82,7 @@ class RuleEnsemble:
 
 
 def fit_rules(labelled: DataFrame, rows: int = TRAINING_ROWS) -> RuleEnsemble:
-    """Fit on the statistics columns and ``label`` (0 or 1) of at most about ``rows`` rows, chosen by a hash of the statistics.
+    """Fit on the statistics columns and ``label`` (0 or 1) of at most about ``rows`` rows, chosen by a hash of the whole row.
 
     Where only one label occurs, the score is its share, smoothed by one row of each label;
     without labelled rows it is one half.
@@ -92,8 +92,9 @@ def fit_rules(labelled: DataFrame, rows: int = TRAINING_ROWS) -> RuleEnsemble:
         ones, total = counts.get(1, 0) + 1, sum(counts.values()) + 2
         return RuleEnsemble({}, math.log(ones / (total - ones)))
     share = min(1.0, rows / sum(counts.values()))
-    chosen = labelled.where("label in (0, 1)").where(F.pmod(F.xxhash64(*STATISTICS), F.lit(1_000_000)) < share * 1_000_000)
-    sample = materialize(chosen.select(*STATISTICS, F.col("label").cast("double").alias("label")).coalesce(8), "quality-sample")
+    chosen = labelled.where("label in (0, 1)").where(F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000)) < share * 1_000_000)
+    few = chosen.select(*STATISTICS, F.col("label").cast("double").alias("label")).repartition(8, *STATISTICS)
+    sample = materialize(few.sortWithinPartitions(*STATISTICS, "label"), "quality-sample")
     table = sample.select("label", array_to_vector(F.array(*STATISTICS)).alias("features"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="sqrt", seed=5).fit(table)
     rules = sorted(set().union(*[tree_rules(tree.toDebugString) for tree in forest.trees]))
