@@ -89,15 +89,17 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, evenness: float =
         turns, rest = divmod(length, period)
         blocks = turns * len(slots[s]) + sum(slot < rest for slot in slots[s])
         plan.append((s, n, -(-n // unit_rows), blocks * block_rows, slots[s]))
-    plan = F.broadcast(spark.createDataFrame(plan, f"name {rows.schema['source'].dataType.simpleString()}, n long, units int, stream_rows long, slots array<int>"))
+    plan = spark.createDataFrame(plan, f"name {rows.schema['source'].dataType.simpleString()}, n long, units int, stream_rows long, slots array<int>")
 
-    rows = rows.join(plan, rows["source"].eqNullSafe(plan["name"])).withColumn("unit", F.pmod(F.xxhash64("tie"), "units").cast("int"))
+    units = F.broadcast(plan.select(F.col("name").alias("whole"), "units"))
+    rows = rows.join(units, F.col("source").eqNullSafe(F.col("whole"))).withColumn("unit", F.pmod(F.xxhash64("tie"), "units").cast("int"))
     before = Window.partitionBy("source").orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)
     sizes = rows.groupBy("source", "unit").count()
     offsets = materialize(sizes.select(F.col("source").alias("of"), F.col("unit").alias("part"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")), "mix-units")
     nth = F.row_number().over(Window.partitionBy("source", "unit").orderBy(F.xxhash64("tie", F.lit(1)), "tie"))
     ranked = rows.withColumn("nth", nth).join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("unit") == F.col("part")))
     ranked = ranked.withColumn("rank", F.col("offset") + F.col("nth") - 1)
+    ranked = ranked.join(F.broadcast(plan.drop("units")), F.col("source").eqNullSafe(F.col("name")))
 
     again = F.explode(F.sequence(F.lit(0), F.floor((F.col("stream_rows") - 1 - F.col("rank")) / F.col("n")).cast("int")))
     stream = ranked.withColumn("epoch", again).withColumn("at", F.col("epoch") * F.col("n") + F.col("rank"))
