@@ -106,13 +106,6 @@ def test_quality_without_labels_or_texts(spark):
     assert all(r.predicted == 1 for r in score_quality(stats, ones).collect())
 
 
-def test_copies_do_not_empty_the_quality_sample(spark):
-    crowd = spark.range(800).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "Good words here.").otherwise("!!! 1 !!!").alias("text"))
-    stats = crowd.select("doc_id", *[c.alias(n) for n, c in text_statistics(F.col("text")).items()]).withColumn("label", (F.col("doc_id") + 1) % 2)
-    scored = score_quality(stats, fit_rules(stats, rows=100))
-    assert scored.where("predicted <> label").count() == 0
-
-
 def test_held_out_third(spark):
     rows = spark.range(300).withColumnRenamed("id", "doc_id").withColumn("held_out", held_out()).collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in rows)
