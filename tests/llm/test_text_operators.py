@@ -135,3 +135,17 @@ def test_repeated_lines_equal_plain_removal(spark):
     assert {r.doc_id: r.text for r in found} == {**plain_line_dedup(texts), 60: None}
     assert all(r["lines"] == "clash" and 0 <= r.n_dropped <= r.n_lines for r in found)
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_passage_on_a_single_line_goes(spark):
+    words = lambda start, n: " ".join(f"w{k}" + "." * (k % 11 == 0) for k in range(start, start + n))
+    passage, unbroken = words(0, 60), " ".join(f"u{k}" for k in range(51))
+    texts = [(1, f"{passage}\n{unbroken}"), (2, passage), (3, f"own start\n  {unbroken}\n\nown end"), (4, f"{words(100, 20)}. {passage} {words(200, 9)}")]
+    texts += [(5, words(300, 90)), (6, "字" * 2000), (7, "字" * 2000 + "\nend"), (8, " \t \n" + " " * 40 + "\n")]
+    found = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert [found[k].text for k in (1, 5, 8)] == [dict(texts)[k] for k in (1, 5, 8)]
+    assert (found[2].text, found[2].n_lines, found[2].n_dropped) == ("", 1, 1)
+    assert (found[3].text, found[3].n_lines, found[3].n_dropped) == ("own start\n\nown end", 3, 1)
+    assert found[4].text.startswith(words(100, 20)) and found[4].text.endswith(words(200, 9)) and found[4].n_dropped == 0
+    assert len(found[4].text.split()) < 29 + 20
+    assert found[7].text == "end"
