@@ -10,14 +10,18 @@ starts over (another epoch); the stream ends once every document has appeared.
 from __future__ import annotations
 
 import heapq
+import itertools
+from array import array
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.llm.tables import materialize, packed, read, unpacked
 
-#: Weights are rounded to multiples of one part in so many; the schedule repeats after as many slots.
-PERIOD = 1000
+#: Weights are rounded to multiples of one part in so many, too fine to shift a block in any stream.
+PERIOD = 1 << 44
+#: Slots of a source that are kept in one row of the schedule.
+RUN = 64
 #: Most sources that one mix may name; weights are configuration, not data.
 MAX_SOURCES = 10_000
 #: Most rows, about, that are numbered together.
@@ -36,17 +40,22 @@ def whole_parts(weights: dict, period: int) -> dict:
     return parts
 
 
-def fair_schedule(parts: dict) -> dict:
-    """Slots of one period that each source's blocks take, by earliest deadline first among released blocks.
+def fair_schedule(parts: dict, blocks: dict | None = None) -> dict:
+    """Slots that each source's blocks take, by earliest deadline first among released blocks.
 
-    Ties go to the block whose window overlaps the next one, then to the heavier source.
+    The schedule ends once every source has had its number of ``blocks``, by default after one
+    period. Ties go to the block whose window overlaps the next one, then to the heavier source.
     """
     period = sum(parts.values())
     due: list[tuple] = []
     waiting = [(0, k, 0) for k in range(len(parts))]
     names, counts = list(parts), list(parts.values())
-    slots: dict = {s: [] for s in names}
-    for slot in range(period):
+    slots: dict = {s: array("q") for s in names}
+    wanted = [(parts if blocks is None else blocks)[s] for s in names]
+    short = len(names)
+    for slot in itertools.count():
+        if not short:
+            break
         while waiting and waiting[0][0] <= slot:
             _, k, i = heapq.heappop(waiting)
             ends = -(-(i + 1) * period // counts[k])
@@ -54,8 +63,8 @@ def fair_schedule(parts: dict) -> dict:
             heapq.heappush(due, (ends, not overlaps, -counts[k], k, i))
         *_, k, i = heapq.heappop(due)
         slots[names[k]].append(slot)
-        if i + 1 < counts[k]:
-            heapq.heappush(waiting, ((i + 1) * period // counts[k], k, i + 1))
+        short -= i + 1 == wanted[k]
+        heapq.heappush(waiting, ((i + 1) * period // counts[k], k, i + 1))
     return slots
 
 
@@ -63,7 +72,7 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, evenness: float =
     """The mixed stream: every document at least once, with its ``position`` and ``epoch`` (0 at first).
 
     ``weights`` maps sources to shares of the stream; None as a key stands for rows without
-    a source, and a source it lacks gets the smallest weight given, so that no row is lost.
+    a source, and a source it lacks, or gives no weight, gets the smallest weight given, so that no row is lost.
     Without weights, a source's share is its row count to the power ``1 - evenness``.
     Repeated rows count as rows of their own; columns named ``position`` or ``epoch`` are
     replaced; an empty input gives an empty stream.
@@ -74,22 +83,15 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, evenness: float =
         raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
     if weights is None:
         weights = {s: n ** (1 - evenness) for s, n in counts.items()}
-    shares = {s: weights.get(s, min(weights.values())) for s in counts}
-    spark, period = docs.sparkSession, max(PERIOD, 10 * len(counts))
-    slots = fair_schedule(whole_parts(shares, period)) if counts else {}
+    least = min((w for w in weights.values() if w > 0), default=1)
+    shares = {s: weights.get(s) or least for s in counts}
+    slots = fair_schedule(whole_parts(shares, PERIOD), {s: -(-n // block_rows) for s, n in counts.items()}) if counts else {}
 
-    def slot_of(s, row: int) -> int:
-        turn, k = divmod(row // block_rows, len(slots[s]))
-        return turn * period + slots[s][k]
-
-    length = max((slot_of(s, n - 1) + 1 for s, n in counts.items()), default=0)
+    spark, name = docs.sparkSession, f"name {rows.schema['source'].dataType.simpleString()}"
     unit_rows = max(1, min(UNIT_ROWS, sum(counts.values()) // 2048))
-    plan = []
-    for s, n in counts.items():
-        turns, rest = divmod(length, period)
-        blocks = turns * len(slots[s]) + sum(slot < rest for slot in slots[s])
-        plan.append((s, n, -(-n // unit_rows), blocks * block_rows, slots[s]))
-    plan = spark.createDataFrame(plan, f"name {rows.schema['source'].dataType.simpleString()}, n long, units int, stream_rows long, slots array<int>")
+    plan = spark.createDataFrame([(s, n, -(-n // unit_rows), len(slots[s]) * block_rows) for s, n in counts.items()], f"{name}, n long, units int, stream_rows long")
+    runs = [(s, at // RUN, taken[at : at + RUN].tolist()) for s, taken in slots.items() for at in range(0, len(taken), RUN)]
+    runs = spark.createDataFrame(runs, f"{name}, run long, slots array<long>").withColumnRenamed("name", "taker")
 
     units = F.broadcast(plan.select(F.col("name").alias("whole"), "units"))
     rows = rows.join(units, F.col("source").eqNullSafe(F.col("whole"))).withColumn("unit", F.pmod(F.xxhash64("tie"), "units").cast("int"))
@@ -103,8 +105,9 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, evenness: float =
 
     again = F.explode(F.sequence(F.lit(0), F.floor((F.col("stream_rows") - 1 - F.col("rank")) / F.col("n")).cast("int")))
     stream = ranked.withColumn("epoch", again).withColumn("at", F.col("epoch") * F.col("n") + F.col("rank"))
-    block, per_turn = F.floor(F.col("at") / block_rows), F.size("slots")
-    slot = F.floor(block / per_turn) * period + F.get("slots", (block % per_turn).cast("int"))
+    stream = stream.withColumn("block", F.floor(F.col("at") / block_rows))
+    stream = stream.join(F.broadcast(runs), F.col("source").eqNullSafe(F.col("taker")) & (F.floor(F.col("block") / RUN) == F.col("run")))
+    slot = F.get("slots", (F.col("block") % RUN).cast("int"))
     return unpacked(stream.withColumn("position", slot * block_rows + F.col("at") % block_rows), docs.columns, "position", "epoch")
 
 

@@ -40,6 +40,17 @@ def test_mix_follows_weights_and_keeps_all_rows(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_long_streams_keep_exact_shares(spark):
+    """Shares that no thousandth expresses hold to the end of the stream, and a tiny source is not raised above its own."""
+    weights = {"large": 2 / 3, "small": 1 / 3 - 1 / 7000, "tiny": 1 / 7000}
+    docs = spark.range(30_000).selectExpr("id as doc_id", "if(id < 2, 'tiny', if(id % 3 = 0, 'small', 'large')) as source")
+    stream = [r.source for r in mix_sources(docs, weights, block_rows=1).orderBy("position").collect()]
+    held = Counter()
+    for end, source in enumerate(stream, 1):
+        held[source] += 1
+        assert all(abs(held[s] - w * end) < 1.001 for s, w in weights.items())
+
+
 def test_shards_are_even_and_gapless(spark, tables_dir):
     rows = document_shards(spark, tables_dir).collect()
     sizes = Counter(r.shard for r in rows)
