@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pluvio.llm.decontaminate import benchmark_overlap
 from pluvio.llm.language_id import identify, train
 from pluvio.llm.minhash_dedup import drop_near_duplicates
-from pluvio.llm.sharding import shard_documents
+from pluvio.llm.sharding import shard_stream
 from pluvio.llm.source_mix import mix_sources
 from pluvio.llm.tables import materialize, read
 
@@ -48,8 +48,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All rows of the stream with their shard and their place in it."""
-    return shard_documents(docs, SHARDS)
+    """All rows of the stream with their shard and their place in it, which follows the order of the stream."""
+    return shard_stream(docs, SHARDS)
 
 
 STAGES = [

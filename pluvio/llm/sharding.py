@@ -12,6 +12,7 @@ from __future__ import annotations
 import bisect
 import random
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +93,28 @@ def shard_documents(docs: DataFrame, shards: int, key: Column | None = None, tie
     return unpacked(placed.withColumn("slot", F.col("first_slot") + F.col("rank") - F.col("start")), docs.columns, "shard", "slot")
 
 
+def shard_stream(docs: DataFrame, shards: int) -> DataFrame:
+    """Like :func:`shard_documents`, but the slots of each shard follow the order in which ``docs`` stands in its files.
+
+    Input that does not come straight from Parquet files is written to some first. Files are
+    numbered in parts of bounded size, so that no task has to hold a whole shard.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = materialize(docs, "stream")
+    place = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = packed(docs, key=F.xxhash64(F.coalesce("text", F.lit(""))), place=place)
+    placed = shard_documents(rows, shards, rows["key"], rows["place"]).drop("slot")
+    placed = placed.withColumn("part", F.struct(F.col("place")["file"].alias("file"), F.floor(F.col("place")["row"] / UNIT_ROWS).alias("nth")))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("shard", "part").count()
+    offsets = materialize(sizes.select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")), "stream-parts")
+    nth = F.row_number().over(Window.partitionBy("shard", "part").orderBy("place"))
+    numbered = placed.withColumn("nth", nth).join(F.broadcast(offsets), ["shard", "part"])
+    return unpacked(numbered.withColumn("slot", F.col("offset") + F.col("nth") - 1), docs.columns, "shard", "slot")
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents dealt into 16 shards whose row counts differ by one at most."""
     docs = read(spark, tables_dir, "documents")

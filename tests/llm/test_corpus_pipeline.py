@@ -29,3 +29,16 @@ def test_empty_documents(spark, tables_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, tables_dir)
         assert docs.count() == 0
+
+
+def test_shards_keep_the_order_of_the_stream(spark, tables_dir):
+    numbers = spark.range(4000).selectExpr("(id * 7919) % 4000 as n").repartition(5)
+    stream = numbers.orderBy("n").selectExpr("concat('text ', n % 50) as text", "n % 50 as doc_id", "n")
+    for docs in (stream, corpus_pipeline.materialize(stream, "stream")):
+        shards = {}
+        for r in corpus_pipeline.sharded(spark, docs, tables_dir).orderBy("shard", "slot").collect():
+            shards.setdefault(r.shard, []).append((r.slot, r.n))
+        assert sorted(n for rows in shards.values() for _, n in rows) == list(range(4000))
+        for rows in shards.values():
+            assert [slot for slot, _ in rows] == list(range(250))
+            assert [n for _, n in rows] == sorted(n for _, n in rows)
