@@ -1,24 +1,24 @@
 """Statistics over a wide hourly panel: correlations, histograms and Little's MCAR test.
 
-Spark computes every pass over the rows; only fixed-size summaries (a few means,
-covariances and per-pattern counts) reach the driver for the final small solve.
+Spark computes every pass over the rows; the final small solves work on fixed-size summaries
+(a few means, covariances and per-pattern counts).
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pluvio.functions.special import chi2_sf
 
 
-def pairwise_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation and complete-pair count for every ordered pair of columns, long form.
+def pairwise_correlation(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Pearson correlation and complete-pair count for every key and ordered pair of columns, long form.
 
     One aggregation computes the upper triangle; the lower triangle mirrors it so
     the matrix is exactly symmetric. Null when fewer than two pairs or a side is constant.
@@ -33,7 +33,7 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.var_samp(F.when(both, F.col(a))).alias(f"va{i}"),
             F.var_samp(F.when(both, F.col(b))).alias(f"vb{i}"),
         ]
-    wide = df.agg(*exprs)
+    wide = df.groupBy(*keys).agg(*exprs)
     entries = []
     for i, (a, b) in enumerate(pairs):
         defined = (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0)
@@ -42,7 +42,7 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), corr.alias("corr"), F.col(f"n{i}").cast("long").alias("n")))
         if a != b:
             entries.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), corr.alias("corr"), F.col(f"n{i}").cast("long").alias("n")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    return wide.select(*keys, F.explode(F.array(*entries)).alias("e")).select(*keys, "e.*")
 
 
 def pair_histograms(complete: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
@@ -73,49 +73,55 @@ def pair_histograms(complete: DataFrame, columns: Sequence[str], bins: int = 20)
     )
 
 
-def little_mcar(df: DataFrame, columns: Sequence[str], alpha: float = 0.05) -> DataFrame:
-    """Little's (1988) MCAR test with available-case means and pairwise-complete covariances.
-
-    Rows with every column null are ignored. Returns one row: ``d2, df, p_value, mcar``.
+def missing_pattern_test(columns: int, alpha: float) -> Callable[[pd.DataFrame], tuple]:
+    """Statistic, degrees of freedom, p-value and verdict from the patterns of missing values, one row each."""
+
+    def test(patterns: pd.DataFrame) -> tuple:
+        mean = patterns["mu"].iloc[0].astype(float)
+        spread = np.zeros((columns, columns))
+        spread[np.triu_indices(columns)] = np.nan_to_num(patterns["covariances"].iloc[0].astype(float))
+        spread = np.triu(spread) + np.triu(spread, 1).T
+        scale = np.sqrt(np.diag(spread))
+        scale[scale == 0] = 1
+        spread /= np.outer(scale, scale)
+        d2, dof = 0.0, -int(np.linalg.matrix_rank(spread, tol=1e-10, hermitian=True))
+        for pattern, n, means in zip(patterns["pattern"], patterns["n"], patterns["means"], strict=True):
+            seen = [i for i in range(columns) if pattern >> i & 1]
+            distance = (means.astype(float)[seen] - mean[seen]) / scale[seen]
+            weight, axes = np.linalg.eigh(spread[np.ix_(seen, seen)])
+            used = np.abs(weight) > 1e-10
+            d2 += n * float(((distance @ axes)[used] ** 2 / weight[used]).sum())
+            dof += int(used.sum())
+        p = chi2_sf(d2, dof) if dof > 0 else 1.0
+        return d2, dof, p, p > alpha
+
+    return test
+
+
+def little_mcar(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
+    """Little's (1988) MCAR test with available-case means and pairwise-complete covariances, for every key.
+
+    Rows with every column null are ignored. Returns ``keys``, ``d2``, ``df``, ``p_value`` and
+    ``mcar``, one row per key. Constant, never observed and linearly dependent columns add nothing
+    to the statistic or its degrees of freedom; where none are left, nothing speaks against chance
+    and the p-value is 1. Without keys an empty table gives one such row too.
     """
-    spark: SparkSession = df.sparkSession
-    p = len(columns)
-    rows = df.where(F.greatest(*[F.col(c).isNotNull().cast("int") for c in columns]) == 1)
-    stats = rows.agg(
-        *[F.avg(c).alias(f"mu_{i}") for i, c in enumerate(columns)],
-        *[
-            F.covar_samp(F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))).alias(f"s_{i}_{j}")
-            for i, a in enumerate(columns)
-            for j, b in enumerate(columns)
-            if j >= i
-        ],
-    ).first()
-    mu = np.array([stats[f"mu_{i}"] if stats[f"mu_{i}"] is not None else np.nan for i in range(p)], dtype=float)
-    cov = np.full((p, p), np.nan)
-    for i in range(p):
-        for j in range(i, p):
-            v = stats[f"s_{i}_{j}"]
-            cov[i, j] = cov[j, i] = np.nan if v is None else v
-    mask = sum((F.col(c).isNotNull().cast("int") * (1 << i)) for i, c in enumerate(columns))
-    patterns = rows.groupBy(mask.alias("pattern")).agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)]
-    ).collect()
-    d2 = 0.0
-    observed_total = 0
-    for row in patterns:
-        obs = [i for i in range(p) if row["pattern"] >> i & 1]
-        observed_total += len(obs)
-        diff = np.array([row[f"m_{i}"] for i in obs]) - mu[obs]
-        sub = cov[np.ix_(obs, obs)]
-        d2 += row["n"] * float(diff @ np.linalg.solve(sub, diff))
-    dof = observed_total - p
-    pval = chi2_sf(d2, dof) if dof > 0 else float("nan")
-    schema = T.StructType(
-        [
-            T.StructField("d2", T.DoubleType()),
-            T.StructField("df", T.LongType()),
-            T.StructField("p_value", T.DoubleType()),
-            T.StructField("mcar", T.BooleanType()),
-        ]
-    )
-    return spark.createDataFrame([(float(d2), int(dof), float(pval), bool(pval > alpha))], schema)
+    seen = F.when(F.greatest(*[F.col(c).isNotNull() for c in columns]), True)
+    group = F.struct(*keys) if keys else F.struct(F.lit(0).alias("all"))
+    rows = df.where(seen).select(group.alias("key"), *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)])
+    names = [f"x{i}" for i in range(len(columns))]
+    pairs = [F.covar_samp(F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))) for a, b in itertools.combinations_with_replacement(names, 2)]
+    whole = rows.groupBy("key").agg(F.array(*[F.avg(c) for c in names]).alias("mu"), F.array(*pairs).alias("covariances"))
+    mask = sum(F.col(c).isNotNull().cast("int") * (1 << i) for i, c in enumerate(names))
+    patterns = rows.groupBy("key", mask.alias("pattern")).agg(F.count("*").alias("n"), F.array(*[F.avg(c) for c in names]).alias("means"))
+    test = missing_pattern_test(len(columns), alpha)
+
+    def run(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(key[0], *test(found))], columns=["key", "d2", "df", "p_value", "mcar"])
+
+    fields = f"key {rows.schema['key'].dataType.simpleString()}, d2 double, df long, p_value double, mcar boolean"
+    tested = patterns.join(whole, "key").groupBy("key").applyInPandas(run, fields)
+    if keys:
+        return tested.select("key.*", "d2", "df", "p_value", "mcar")
+    first = [F.coalesce(F.first(c), F.lit(other)).alias(c) for c, other in (("d2", 0.0), ("df", 0), ("p_value", 1.0), ("mcar", True))]
+    return tested.agg(*first)

@@ -1,19 +1,21 @@
-"""Stationarity and autocorrelation diagnostics of the city's hourly rainfall series.
+"""Stationarity, autocorrelation and lead-time diagnostics of the city's and every station's hourly series.
 
-The series is the rainfall hourly file with empty hours dropped, so lags count
-values, not hours. It is numbered and split into blocks by Spark, never
-collected whole.
+Empty hours are dropped before tests and autocorrelations, so their lags count values, not hours.
+Series are numbered and split into blocks by Spark, never collected whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.functions.timeparse import hour_index
 from pluvio.operators.blocks import consecutive_index
+from pluvio.operators.keyed_diagnostics import series_diagnostics
+from pluvio.operators.rollup import hourly_means
 from pluvio.operators.series_stats import acf_values, adf_test as adf, bartlett_bands, durbin_levinson, kpss_test as kpss, result_frame
-from pluvio.plans.common import VARIABLE_HOURLY_CTE, rainfall_hourly
+from pluvio.plans.common import STATION_HOURLY_CTE, VARIABLE_HOURLY_CTE, rainfall_hourly
+from pluvio.sources.readings import load_readings, usable_readings
 
 MAX_LAGS = 40
 
@@ -67,3 +69,35 @@ def kpss_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPSS level-stationarity test with automatic bandwidth on hourly rainfall, at alpha 0.05."""
     return result_frame(spark, kpss(rainfall_values(spark, tables_dir), "value", alpha=0.05))
 
+
+
+def station_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Autocorrelations, Dickey-Fuller and KPSS tests of every station's hourly series, to choose differencing and model orders."""
+    keys = ["station_id", "variable"]
+    hours = hourly_means(usable_readings(load_readings(spark, tables_dir)), keys)
+    return series_diagnostics(hours, keys, "h", "value", F.floor(F.col("h") / 720))
+
+
+def station_rain_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each variable of a station goes with the station's rainfall 1 to 25 hours later.
+
+    ``lag`` 0 stands for the next hour. Hours are matched by the clock, so gaps shift nothing.
+    Every value meets the station's rainfall of the 25 hours after it in one pass over the station.
+    """
+    hours = hourly_means(usable_readings(load_readings(spark, tables_dir)), ["station_id", "variable"])
+    rain = F.when(F.col("variable") == "rainfall", F.struct("h", F.col("value").alias("rain")))
+    later = F.collect_list(rain).over(Window.partitionBy("station_id").orderBy("h").rangeBetween(1, 25))
+    pairs = hours.withColumn("later", later).select("station_id", "variable", "value", F.col("h").alias("at"), F.inline("later"))
+    varied = (F.min("value") < F.max("value")) & (F.min("rain") < F.max("rain"))
+    lag = (F.col("h") - F.col("at") - 1).cast("int").alias("lag")
+    return pairs.groupBy("station_id", "variable", lag).agg(F.count("*").alias("n"), F.when(varied, F.corr("value", "rain")).alias("corr"))
+
+
+STATION_RAIN_SIGNALS_SQL = "WITH" + STATION_HOURLY_CTE + """,
+y AS (SELECT station_id, variable, ts, value FROM station_hourly WHERE value IS NOT NULL)
+SELECT x.station_id, x.variable, CAST(k.lag AS INTEGER) AS lag, count(*) AS n,
+  CASE WHEN min(x.value) < max(x.value) AND min(r.value) < max(r.value) THEN corr(x.value, r.value) END AS corr
+FROM y x CROSS JOIN (SELECT unnest(range(0, 25)) AS lag) k
+JOIN y r ON r.station_id = x.station_id AND r.variable = 'rainfall' AND r.ts = x.ts + to_hours(k.lag + 1)
+GROUP BY ALL
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pluvio.operators.impute import forward_fill
 from pluvio.operators.panel_stats import little_mcar as mcar_test, pair_histograms, pairwise_correlation
 from pluvio.operators.quality import missing_points as holes, missingness_report as null_report
+from pluvio.operators.rollup import hourly_means, wide_panel
 from pluvio.plans.common import PANEL_CTE, VARIABLE_HOURLY_CTE, city_panel, rainfall_hourly
-from pluvio.sources.readings import VARIABLES
+from pluvio.sources.readings import VARIABLES, load_readings, usable_readings
 
 
 def _month_bucket() -> F.Column:
@@ -218,3 +219,10 @@ FROM binned x JOIN binned y ON x.ts = y.ts AND x.c <= y.c GROUP BY ALL
 def little_mcar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Little's test that the panel's missing values are missing completely at random."""
     return mcar_test(city_panel(spark, tables_dir), VARIABLES)
+
+
+def station_missingness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Little's test for every station's hours, to tell where imputation has to reckon with weather that stops sensors."""
+    hours = hourly_means(usable_readings(load_readings(spark, tables_dir)), ["station_id", "variable"]).withColumnRenamed("h", "ts")
+    hours = wide_panel(hours, VARIABLES, ["station_id"])
+    return mcar_test(hours, VARIABLES, ["station_id"])

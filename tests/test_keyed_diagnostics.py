@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from pluvio.operators.keyed_diagnostics import kpss_pvalue, series_diagnostics
 from pluvio.operators.series_stats import adf_pvalue, durbin_levinson
+from pluvio.plans import diagnostics
+from pluvio.plans.common import station_hourly
+from tests.compare import assert_same_keyed
 from tests.test_diagnostics import _adf_brute
 
 
@@ -65,3 +68,23 @@ def test_level_test_p_values(spark):
     stats = [0.1, 0.347, 0.405, 0.463, 0.574, 0.6565, 0.739, 5.0, None]
     found = [r.p for r in spark.createDataFrame([(s,) for s in stats], "s double").select(kpss_pvalue(F.col("s")).alias("p")).collect()]
     assert found[:-1] == pytest.approx([0.1, 0.1, 0.075, 0.05, 0.025, 0.0175, 0.01, 0.01]) and found[-1] is None
+
+
+def test_station_series_equal_their_plain_versions(spark, small_dir):
+    series = station_hourly(spark, small_dir).where("value is not null").orderBy("ts").toPandas()
+    series = {key: rows["value"].to_numpy() for key, rows in series.groupby(["station_id", "variable"])}
+    found = {(r.station_id, r.variable): r for r in diagnostics.station_diagnostics(spark, small_dir).collect()}
+    assert set(found) == set(series)
+    for key, r in found.items():
+        y = series[key]
+        assert r.n == len(y) and (r.acf is None) == (len(y) < 82 or y.min() == y.max())
+        if r.acf is not None:
+            acf, pacf, stat, lags, kpss, width = plain_diagnostics(y)
+            assert np.allclose(r.acf, acf, atol=1e-8) and np.allclose(r.pacf, pacf, atol=1e-7)
+            assert (r.kpss_lags, r.kpss_stat) == (width, pytest.approx(kpss, rel=1e-6))
+            assert r.adf_stat is None or (r.adf_lags, r.adf_stat) == (lags, pytest.approx(stat, rel=1e-5))
+
+
+def test_rain_signals_match_reference_sql(spark, tables_dir, duck):
+    found = diagnostics.station_rain_signals(spark, tables_dir)
+    assert_same_keyed(found, duck, diagnostics.STATION_RAIN_SIGNALS_SQL, ["station_id", "variable", "lag"], rel=1e-6, abs_=1e-9)
