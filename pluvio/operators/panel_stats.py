@@ -29,7 +29,7 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], keys: Sequence[s
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         exprs += [
             F.count_if(both).alias(f"n{i}"),
-            F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"r{i}"),
+            F.covar_samp(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"c{i}"),
             F.var_samp(F.when(both, F.col(a))).alias(f"va{i}"),
             F.var_samp(F.when(both, F.col(b))).alias(f"vb{i}"),
         ]
@@ -37,7 +37,7 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], keys: Sequence[s
     entries = []
     for i, (a, b) in enumerate(pairs):
         defined = (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0)
-        value = F.lit(1.0) if a == b else F.col(f"r{i}")
+        value = F.lit(1.0) if a == b else F.try_divide(F.col(f"c{i}"), F.sqrt(f"va{i}") * F.sqrt(f"vb{i}"))
         corr = F.when(defined, value)
         entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), corr.alias("corr"), F.col(f"n{i}").cast("long").alias("n")))
         if a != b:

@@ -89,8 +89,9 @@ def station_rain_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = F.collect_list(rain).over(Window.partitionBy("station_id").orderBy("h").rangeBetween(1, 25))
     pairs = hours.withColumn("later", later).select("station_id", "variable", "value", F.col("h").alias("at"), F.inline("later"))
     varied = (F.min("value") < F.max("value")) & (F.min("rain") < F.max("rain"))
+    corr = F.try_divide(F.covar_pop("value", "rain"), F.stddev_pop("value") * F.stddev_pop("rain"))
     lag = (F.col("h") - F.col("at") - 1).cast("int").alias("lag")
-    return pairs.groupBy("station_id", "variable", lag).agg(F.count("*").alias("n"), F.when(varied, F.corr("value", "rain")).alias("corr"))
+    return pairs.groupBy("station_id", "variable", lag).agg(F.count("*").alias("n"), F.when(varied, corr).alias("corr"))
 
 
 STATION_RAIN_SIGNALS_SQL = "WITH" + STATION_HOURLY_CTE + """,

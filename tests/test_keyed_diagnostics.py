@@ -85,6 +85,8 @@ def test_station_series_equal_their_plain_versions(spark, small_dir):
             assert r.adf_stat is None or (r.adf_lags, r.adf_stat) == (lags, pytest.approx(stat, rel=1e-5))
 
 
-def test_rain_signals_match_reference_sql(spark, tables_dir, duck):
-    found = diagnostics.station_rain_signals(spark, tables_dir)
-    assert_same_keyed(found, duck, diagnostics.STATION_RAIN_SIGNALS_SQL, ["station_id", "variable", "lag"], rel=1e-6, abs_=1e-9)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rain_signals_match_reference_sql(spark, tables_dir, odd_dir, duck, duck_odd, folder):
+    tables, views = (odd_dir, duck_odd) if folder == "odd" else (tables_dir, duck)
+    found = diagnostics.station_rain_signals(spark, tables)
+    assert_same_keyed(found, views, diagnostics.STATION_RAIN_SIGNALS_SQL, ["station_id", "variable", "lag"], rel=1e-6, abs_=1e-9)
