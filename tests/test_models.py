@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pluvio.models.sarima import MODEL_FIELDS, fit_sarima, forecast_sarima
+from pluvio.models.sarima import MODEL_FIELDS, fit_one, fit_sarima, forecast_errors, forecast_sarima, one_step_errors
 from pluvio.plans import features, models, series
 
 
@@ -52,16 +52,52 @@ def test_seasonal_models_recover_the_parameters_of_each_series(spark):
     expected = {"a": (0.5, 0.3, 0.4, 2.5), "b": (-0.4, -0.5, 0.2, 0.0)}
     for key, values in expected.items():
         m = fitted[key]
-        assert (m.phi, m.seasonal_phi, m.theta, m.coefficients[0]) == pytest.approx(values, abs=0.08)
+        assert (m.ar[0], m.seasonal_ar[0], m.ma[0], m.coefficients[0]) == pytest.approx(values, abs=0.08)
         assert m.sigma2 == pytest.approx(1.0, abs=0.1)
         assert m.training_end == start + dt.timedelta(hours=n - 1)
 
 
+ORDERS = {
+    "two lags": ((2, 0, 0), (0, 1, 1, 12), [0.5, -0.3, -0.6]),
+    "averages": ((0, 1, 2), (1, 0, 0, 24), [0.6, 0.5, 0.25]),
+    "mixed": ((1, 0, 1), (0, 0, 1, 7), [0.7, 0.4, 0.3]),
+}
+
+
+@pytest.mark.parametrize("name", ORDERS)
+def test_any_order_is_recovered_and_forecast(name):
+    """The series is simulated step by step from the model equation; forecasts continue that equation without innovations."""
+    (p, d, q), seasonal, values = ORDERS[name]
+    s, n = seasonal[3], 8000
+    ar, seasonal_ar, ma, seasonal_ma = np.split(np.array(values), np.cumsum([p, seasonal[0], q]))
+
+    def polynomial(terms, step):
+        out = np.zeros(len(terms) * step + 1)
+        out[0], out[step::step] = 1, terms
+        return out
+
+    left = np.convolve(polynomial(-ar, 1), polynomial(-seasonal_ar, s))
+    for step in [1] * d + [s] * seasonal[1]:
+        left = np.convolve(left, polynomial([-1.0], step))
+    right = np.convolve(polynomial(ma, 1), polynomial(seasonal_ma, s))
+    e = np.concatenate((np.zeros(100), np.random.default_rng(5).normal(size=n), np.zeros(30)))
+    y = np.zeros(len(e))
+    for t in range(100, len(e)):
+        y[t] = -left[1:] @ y[t - 1 : t - len(left) : -1] + right @ e[t : t - len(right) : -1]
+    known, future = y[100:-30], y[-30:]
+    model = fit_one(known, np.zeros((n, 0)), (p, d, q), seasonal)
+    assert [*model["ar"], *model["seasonal_ar"], *model["ma"], *model["seasonal_ma"]] == pytest.approx([*ar, *seasonal_ar, *ma, *seasonal_ma], abs=0.05)
+    assert model["sigma2"] == pytest.approx(1.0, abs=0.05)
+    assert forecast_errors(model, 30)[0] == pytest.approx(future, abs=0.15 * (1 + np.abs(known).max() / 20))
+    exact = model | {"ar": ar, "seasonal_ar": seasonal_ar, "ma": ma, "seasonal_ma": seasonal_ma}
+    assert one_step_errors(exact, known, np.zeros((n, 0)))[2000:] == pytest.approx(e[2100:-30], abs=1e-6)
+
+
 def test_seasonal_forecast_follows_the_model_equation(spark):
     """Two steps ahead by hand, from coefficients, last errors and the regressor's future values."""
     y, end = seasonal_walk(3, 60, 0.0, 0.0, 0.0), dt.datetime(2020, 1, 1)
     phi, seasonal_phi, theta, b, last = 0.5, 0.3, 0.4, 2.0, 0.7
-    model = (["1"], [1, 1, 1], [1, 1, 0, 24], ["x"], [b], phi, seasonal_phi, theta, 4.0, 60, end, 9.0, [float(v) for v in y[-50:]], last)
+    model = (["1"], [1, 1, 1], [1, 1, 0, 24], ["x"], [b], [phi], [seasonal_phi], [theta], [], 4.0, 60, end, 9.0, [float(v) for v in y[-50:]], [last])
     stored = spark.createDataFrame([(model[0][0], *model[1:])], "k string, " + MODEL_FIELDS)
     future = [("1", end + dt.timedelta(hours=h), 1.0, float(h)) for h in (0, 1, 2)]
     out = forecast_sarima(stored, spark.createDataFrame(future, "k string, ts timestamp_ntz, value double, x double"), ["k"], regressors=["x"])
