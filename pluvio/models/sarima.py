@@ -129,7 +129,7 @@ def fit_one(y: np.ndarray, x: np.ndarray, order: Sequence[int] = ORDER, seasonal
     arma = SeasonalArma(w, dx, order, seasonal)
     parameters = np.zeros(arma.size)
     with np.errstate(all="ignore"):
-        if len(w) >= arma.first + 3 * seasonal[3] + 10 * arma.size and w.any():
+        if arma.size and len(w) >= arma.first + 3 * seasonal[3] + 10 * arma.size and w.any():
             parameters = arma.fit()
         e, _ = arma.innovations(parameters)
     used = e[arma.first :] if len(e) > arma.first else e

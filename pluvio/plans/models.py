@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.gates import hurdle_gates, sigmoid
+from pluvio.models.catalogue import catalogue_folder, fingerprint, refresh_models
 from pluvio.models.forest import fit_forest, forest_metrics, load_forest, save_forest, score
 from pluvio.models.sarima import fit_sarima, forecast_sarima
 from pluvio.models.tlstm_jobs import score_windows, tensors_to_heads, train_heads
@@ -20,7 +21,7 @@ from pluvio.plans.checkpoints import latest_tensors
 from pluvio.plans.common import station_rainfall, variable_hourly
 from pluvio.plans.features import ENCODER_COVARIATES, encoder_prep, lookback_windows, sequence_prep, tabular_prep
 from pluvio.plans.profiling import VALID_RANGES
-from pluvio.plans.series import station_tabular_features, univariate_prep, univariate_sides
+from pluvio.plans.series import HOLDOUT_START, station_tabular_features, univariate_prep, univariate_sides
 from pluvio.sources.logs import load_checkpoints
 from pluvio.storage import checkpoint_root, run_folder
 
@@ -78,19 +79,24 @@ def station_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rain.join(humidity.withColumnRenamed("value", "relative_humidity"), ["split", "ts"])
 
 
+def current_station_models(spark: SparkSession, tables_dir: str, sides: DataFrame) -> DataFrame:
+    """The lasting catalogue's models for these tables; only stations whose training rows have changed are fitted."""
+    train = sides.where(F.col("split") == "train")
+    seen = train.groupBy("station_id").agg(fingerprint("ts", F.round("value", 6), F.round("relative_humidity", 6)).alias("fingerprint"))
+
+    def fit(due: DataFrame) -> DataFrame:
+        return fit_sarima(train.join(due.select("station_id"), "station_id"), ["station_id"], regressors=STATION_REGRESSORS)
+
+    models = refresh_models(spark, catalogue_folder(spark, "station-rainfall", tables_dir, HOLDOUT_START), ["station_id"], seen, fit)
+    return fit(seen) if models is None else models.where("current").drop("current", "run", "fingerprint")
+
+
 def sarimax_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a seasonal ARIMA (1,1,1)(1,1,0,24) with the city's humidity as regressor to every station's training rainfall.
 
-    Returns the stored models, one row per station.
+    Returns the stored models, one row per station. Later runs on the same tables find them.
     """
-    return _store_station_models(spark, station_sides(spark, tables_dir), "sarimax_fit")
-
-
-def _store_station_models(spark: SparkSession, sides: DataFrame, job: str) -> DataFrame:
-    folder = run_folder(spark, job)
-    models = fit_sarima(sides.where(F.col("split") == "train"), ["station_id"], regressors=STATION_REGRESSORS)
-    models.write.parquet(f"{folder}/models")
-    return spark.read.parquet(f"{folder}/models")
+    return current_station_models(spark, tables_dir, station_sides(spark, tables_dir).checkpoint())
 
 
 def sarimax_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +106,7 @@ def sarimax_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     models explain rainfall once humidity is known; a live forecast has to bring forecast humidity.
     """
     sides = station_sides(spark, tables_dir).checkpoint()
-    models = _store_station_models(spark, sides, "sarimax_forecast")
+    models = current_station_models(spark, tables_dir, sides)
     return forecast_sarima(models, sides.where(F.col("split") == "test"), ["station_id"], regressors=STATION_REGRESSORS)
 
 
