@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.gates import hurdle_gates, sigmoid
+from pluvio.functions.timeparse import from_hour_index, hour_index
 from pluvio.models.catalogue import catalogue_folder, fingerprint, refresh_models
+from pluvio.models.direct import fit_steps, forecast_steps
 from pluvio.models.forest import fit_forest, forest_metrics, load_forest, save_forest, score
 from pluvio.models.sarima import fit_sarima, forecast_sarima
 from pluvio.models.tlstm_jobs import score_windows, tensors_to_heads, train_heads
 from pluvio.operators.features import occurrence_label
+from pluvio.operators.impute import forward_fill
 from pluvio.operators.metrics import regression_metrics
+from pluvio.operators.rollup import densify_hours
 from pluvio.plans.checkpoints import latest_tensors
-from pluvio.plans.common import station_rainfall, variable_hourly
+from pluvio.plans.common import city_panel, station_rainfall, variable_hourly
 from pluvio.plans.features import ENCODER_COVARIATES, encoder_prep, lookback_windows, sequence_prep, tabular_prep
 from pluvio.plans.profiling import VALID_RANGES
 from pluvio.plans.series import HOLDOUT_START, station_tabular_features, univariate_prep, univariate_sides
@@ -234,3 +238,42 @@ def holdout_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         union = union.unionByName(p)
     return regression_metrics(union, ["model"], "prediction", "actual").select("model", "n", "mae", "rmse")
+
+
+def day_ahead_hours(panel: DataFrame, cutoff: str = HOLDOUT_START) -> DataFrame:
+    """Complete panel rows on an hourly grid per side (``train`` up to ``cutoff``, then ``test``), holes filled from earlier rows of the side, and scaled by training rows alone.
+
+    Values outside the valid range of their variable are moved to its edge, and no model learns from such
+    rainfall as a target. ``actual`` is the rainfall as observed; ``center`` and ``scale`` undo its scaling.
+    """
+    columns = ["rainfall", *ENCODER_COVARIATES]
+    side = F.when(F.col("ts") <= F.lit(cutoff).cast("timestamp_ntz"), "train").otherwise("test")
+    edged = [F.greatest(F.lit(low), F.least(F.lit(high), F.col(c))).alias(c) for c in columns for low, high in [VALID_RANGES[c]]]
+    usable = (side == "test") | F.col("rainfall").between(*VALID_RANGES["rainfall"])
+    complete = panel.dropna(subset=columns).select(side.alias("split"), hour_index("ts").alias("h"), usable.alias("observed"), F.col("rainfall").alias("actual"), *edged).checkpoint()
+    moments = [m for c in columns for m in (F.avg(c).alias(f"mean_{c}"), F.stddev_pop(c).alias(f"deviation_{c}"))]
+    known = complete.where("split = 'train'").agg(*moments).first()
+    filled = forward_fill(densify_hours(complete, ["split"], fill={"observed": False}), ["split"], "h", columns)
+    scaled = [((F.col(c) - (known[f"mean_{c}"] or 0.0)) / (known[f"deviation_{c}"] or 1.0)).alias(c) for c in columns]
+    scaling = [F.lit(float(known["mean_rainfall"] or 0.0)).alias("center"), F.lit(float(known["deviation_rainfall"] or 1.0)).alias("scale")]
+    return filled.select("split", F.col("h").alias("idx"), "observed", "actual", *scaled, *scaling)
+
+
+def exogenous_day_ahead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City rainfall 1 to 24 hours ahead from every hour of the holdout, from past rainfall and from covariates that count as forecast.
+
+    The models, with the scaling they need, and the error of every step are stored beside the forecasts.
+    """
+    hours = day_ahead_hours(city_panel(spark, tables_dir)).checkpoint()
+    folder, test = run_folder(spark, "exogenous_day_ahead"), hours.where("split = 'test'")
+    scaling = hours.agg(F.first("center").alias("center"), F.first("scale").alias("scale")).first().asDict()
+    fitted = fit_steps(hours.where("split = 'train'"), "rainfall", ENCODER_COVARIATES)
+    fitted.withColumns({c: F.lit(v) for c, v in scaling.items()}).write.parquet(f"{folder}/models")
+    models = spark.read.parquet(f"{folder}/models")
+    found = forecast_steps(models, test, "rainfall", ENCODER_COVARIATES).join(test.select("idx", "actual", "center", "scale"), "idx")
+    prediction = F.greatest(F.lit(0.0), F.col("prediction") * F.col("scale") + F.col("center")).alias("prediction")
+    found = found.select(from_hour_index(F.col("idx") - F.col("step")).alias("origin"), "step", from_hour_index("idx").alias("ts"), "actual", prediction)
+    found.write.parquet(f"{folder}/forecasts")
+    stored = spark.read.parquet(f"{folder}/forecasts")
+    regression_metrics(stored, ["step"], "prediction", "actual").write.parquet(f"{folder}/metrics")
+    return stored

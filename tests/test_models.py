@@ -6,11 +6,12 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pluvio.models.sarima import MODEL_FIELDS, fit_one, fit_sarima, forecast_errors, forecast_sarima, one_step_errors
-from pluvio.plans import features, models, series
+from pluvio.plans import common, features, models, series
 
 
 def test_train_forest_rows_and_range(spark, tables_dir):
@@ -145,3 +146,41 @@ def test_train_exogenous_is_finite_and_on_test_period(spark, tables_dir):
     assert len(out) > 0 and np.isfinite(out["prediction"]).all()
     assert (out["ts"] >= dt.datetime(2024, 1, 1)).all()
     assert out["ts"].is_unique
+
+
+def test_day_ahead_rows_and_actuals(spark, small_dir):
+    """Every test row has one forecast for each step whose origin lies 23 hours or more after the first test row."""
+    panel = common.city_panel(spark, small_dir).dropna().where("ts > '2024-01-01 00:00:00'").toPandas().set_index("ts")["rainfall"]
+    found = models.exogenous_day_ahead(spark, small_dir).toPandas()
+    first, hour = panel.index.min() + pd.Timedelta(hours=23), pd.Timedelta(hours=1)
+    expected = {(ts - k * hour, k, ts) for ts in panel.index for k in range(1, 25) if ts - k * hour >= first}
+    assert set(found[["origin", "step", "ts"]].itertuples(index=False, name=None)) == expected and len(found) == len(expected) > 0
+    assert (found["actual"] == panel[found["ts"]].to_numpy()).all() and np.isfinite(found["prediction"]).all()
+
+
+def made_panel(spark, changed_from=None):
+    """A simulated panel: rain follows the humidity of its own hour and the rain of the hour before."""
+    rng, n, start = np.random.default_rng(3), 3000, dt.datetime(2023, 10, 1)
+    humidity, rain = rng.uniform(0, 100, n), np.zeros(n)
+    for t in range(1, n):
+        rain[t] = 2 + 0.05 * humidity[t] + 0.5 * rain[t - 1] + 0.1 * rng.random()
+    if changed_from:
+        rain[changed_from:] += 50
+    rows = [(start + dt.timedelta(hours=t), float(rain[t]), 20.0, float(humidity[t]), float(t % 7), 10.0) for t in range(n) if t % 50]
+    return spark.createDataFrame(rows, "ts timestamp_ntz, rainfall double, air_temperature double, relative_humidity double, wind_speed double, wind_direction double")
+
+
+def test_day_ahead_learns_known_covariates_and_never_looks_ahead(spark, monkeypatch):
+    monkeypatch.setattr(models, "city_panel", lambda *_: made_panel(spark))
+    found = models.exogenous_day_ahead(spark, "").toPandas()
+    pattern = found.groupby(found["ts"].dt.hour)["actual"].transform("mean")
+    for step, limit in ((1, 0.2), (24, 0.8)):
+        part = found["step"] == step
+        error = (found["prediction"] - found["actual"])[part].abs().mean()
+        assert error < limit * (pattern - found["actual"])[part].abs().mean()
+    monkeypatch.setattr(models, "city_panel", lambda *_: made_panel(spark, changed_from=2700))
+    again = models.exogenous_day_ahead(spark, "").toPandas()
+    both = found.merge(again, on=["origin", "step"])
+    before = both["origin"] < dt.datetime(2023, 10, 1) + dt.timedelta(hours=2700)
+    assert before.any() and np.allclose(both["prediction_x"][before], both["prediction_y"][before], rtol=0, atol=1e-9)
+    assert not np.allclose(both["prediction_x"][~before], both["prediction_y"][~before])
