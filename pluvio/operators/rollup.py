@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.timeparse import from_hour_index, hour_index
+from pluvio.functions.timeparse import from_hour_index, hour_index, ntz_from_micros, ntz_micros
 
 
 def mean_by_timestamp(usable: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,3 +74,28 @@ def wide_panel(long: DataFrame, variables: Sequence[str], keys: Sequence[str] =
         .pivot(name_col, list(variables))
         .agg(F.max(value_col))
     )
+
+
+def regular_grid(values: DataFrame, keys: Sequence[str], lone_step: int = 3600) -> DataFrame:
+    """Put every series on a grid of its own step: ``keys``, ``ts``, ``step_s`` and ``value`` (null where the series has none).
+
+    ``values`` has ``keys``, ``ts`` and ``value``; values at one time are averaged. The step, in
+    seconds, is the most frequent distance between neighbouring times (the shortest of equally
+    frequent ones), or ``lone_step`` for a single time. The grid starts at the first time; times
+    off the grid give no row. Each value on the grid expands to itself and the empty times up to
+    the next one, so no grid is built beside the data.
+    """
+    order = Window.partitionBy("series").orderBy("s")
+    rows = values.where(F.col("ts").isNotNull() & F.col("value").isNotNull()).select(F.struct(*keys).alias("series"), F.floor(ntz_micros("ts") / 1_000_000).alias("s"), "value")
+    means = rows.groupBy("series", "s").agg(F.avg("value").alias("value"))
+    spaced = means.withColumn("gap", F.col("s") - F.lag("s").over(order))
+    gaps = spaced.groupBy("series", "gap").agg(F.count("gap").alias("times"), F.min("s").alias("first"), F.max("s").alias("last"))
+    step = F.coalesce(F.max_by("gap", F.struct("times", -F.col("gap"))), F.lit(lone_step)).cast("long").alias("step_s")
+    grids = gaps.groupBy("series").agg(step, F.min("first").alias("first"), F.max("last").alias("last"))
+    distance = F.col("s") - F.col("first")
+    placed = means.join(grids, "series").where(distance % F.col("step_s") == 0).withColumn("nth", F.call_function("div", distance, F.col("step_s")))
+    final = F.call_function("div", F.col("last") - F.col("first"), F.col("step_s"))
+    until = F.coalesce(F.lead("nth").over(order) - 1, final)
+    spread = placed.withColumn("until", until).select("*", F.explode(F.sequence("nth", "until")).alias("at"))
+    ts = ntz_from_micros((F.col("first") + F.col("at") * F.col("step_s")) * 1_000_000)
+    return spread.select("series.*", ts.alias("ts"), "step_s", F.when(F.col("at") == F.col("nth"), F.col("value")).alias("value"))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.operators.impute import forward_fill
+from pluvio.operators.neighbours import fill_from_neighbours
 from pluvio.operators.panel_stats import little_mcar as mcar_test, pair_histograms, pairwise_correlation
 from pluvio.operators.quality import missing_points as holes, missingness_report as null_report
 from pluvio.operators.rollup import hourly_means, wide_panel
 from pluvio.plans.common import PANEL_CTE, VARIABLE_HOURLY_CTE, city_panel, rainfall_hourly
+from pluvio.plans.profiling import VALID_RANGES
 from pluvio.sources.readings import VARIABLES, load_readings, usable_readings
+from pluvio.sources.tables import table_path
 
 
 def _month_bucket() -> F.Column:
@@ -226,3 +231,11 @@ def station_missingness(spark: SparkSession, tables_dir: str) -> DataFrame:
     hours = hourly_means(usable_readings(load_readings(spark, tables_dir)), ["station_id", "variable"]).withColumnRenamed("h", "ts")
     hours = wide_panel(hours, VARIABLES, ["station_id"])
     return mcar_test(hours, VARIABLES, ["station_id"])
+
+
+def station_full_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full hourly panel for every registered station, with missing and faulty readings replaced by those of the nearest station."""
+    usable = usable_readings(load_readings(spark, tables_dir))
+    valid = [(F.col("variable") == v) & F.col("value").between(*VALID_RANGES[v]) for v in VARIABLES]
+    own = hourly_means(usable.where(reduce(lambda a, b: a | b, valid)), ["station_id", "variable"])
+    return fill_from_neighbours(own, spark.read.parquet(table_path(tables_dir, "stations")), VARIABLES)
