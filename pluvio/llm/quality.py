@@ -81,22 +81,38 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-total))
 
 
+def label_counts(labelled: DataFrame) -> dict[int, int]:
+    """Number of rows by ``label``, for the labels 0 and 1."""
+    return {int(r.label): r["count"] for r in labelled.where("label in (0, 1)").groupBy("label").count().collect()}
+
+
+def share_alone(counts: dict[int, int]) -> RuleEnsemble:
+    """A model without rules: the share of label 1, smoothed by one row of each label."""
+    ones, total = counts.get(1, 0) + 1, sum(counts.values()) + 2
+    return RuleEnsemble({}, math.log(ones / (total - ones)))
+
+
 def fit_rules(labelled: DataFrame, rows: int = TRAINING_ROWS) -> RuleEnsemble:
-    """Fit on the statistics columns and ``label`` (0 or 1) of at most about ``rows`` rows, chosen by a hash of the statistics.
+    """Fit on the statistics columns and ``label`` (0 or 1) of about ``rows`` rows at most, drawn by their place in the table.
 
-    Where only one label occurs, the score is its share, smoothed by one row of each label;
-    without labelled rows it is one half.
+    Copies of a text are drawn independently of each other. Where only one label occurs or no
+    statistic tells rows apart, every score is the smoothed share of label 1; without labelled
+    rows it is one half.
     """
-    counts = {int(r.label): r["count"] for r in labelled.where("label in (0, 1)").groupBy("label").count().collect()}
+    counts = label_counts(labelled)
     if len(counts) < 2:
-        ones, total = counts.get(1, 0) + 1, sum(counts.values()) + 2
-        return RuleEnsemble({}, math.log(ones / (total - ones)))
+        return share_alone(counts)
     share = min(1.0, rows / sum(counts.values()))
-    chosen = labelled.where("label in (0, 1)").where(F.pmod(F.xxhash64(*STATISTICS), F.lit(1_000_000)) < share * 1_000_000)
-    sample = materialize(chosen.select(*STATISTICS, F.col("label").cast("double").alias("label")).coalesce(8), "quality-sample")
+    drawn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1_000_000)) < share * 1_000_000
+    chosen = labelled.where("label in (0, 1)").select(*STATISTICS, F.col("label").cast("double").alias("label")).where(drawn)
+    sample = materialize(chosen, "quality-sample").coalesce(8)
+    if len(label_counts(sample)) < 2:
+        return share_alone(counts)
     table = sample.select("label", array_to_vector(F.array(*STATISTICS)).alias("features"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="sqrt", seed=5).fit(table)
     rules = sorted(set().union(*[tree_rules(tree.toDebugString) for tree in forest.trees]))
+    if not rules:
+        return share_alone(counts)
     judged = sample.select("label", array_to_vector(F.array(*[holds(rule) for rule in rules])).alias("features"))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=60).fit(judged)
     return RuleEnsemble({r: float(w) for r, w in zip(rules, lasso.coefficients, strict=True) if w}, float(lasso.intercept))

@@ -106,6 +106,24 @@ def test_quality_without_labels_or_texts(spark):
     assert all(r.predicted == 1 for r in score_quality(stats, ones).collect())
 
 
+def test_quality_where_no_statistic_tells_texts_apart(spark):
+    """Texts that are all null, or all the same, get the smoothed share of label 1."""
+    for text in (None, "One two three."):
+        docs = spark.createDataFrame([(k, text, int(k % 4 > 0)) for k in range(40)], "doc_id long, text string, label int")
+        stats = docs.select("label", *[c.alias(n) for n, c in text_statistics(F.col("text")).items()])
+        assert {round(r.score, 9) for r in score_quality(stats, fit_rules(stats)).collect()} == {round(31 / 42, 9)}
+
+
+def test_quality_with_a_crowd_of_copies(spark):
+    """Far more copies of one text than the sample may hold neither crowd out the other texts nor leave none."""
+    crowd = [("spam " * 30, 0)] * 6000
+    others = [(f"Word {k} and some more words, as number {k * 7} says." * (1 + k % 3), 1) for k in range(2000)]
+    stats = spark.createDataFrame(crowd + others, "text string, label int").select("label", *[c.alias(n) for n, c in text_statistics(F.col("text")).items()])
+    scored = score_quality(stats, fit_rules(stats, rows=400)).groupBy("label").agg(F.min("score").alias("least"), F.max("score").alias("most")).collect()
+    found = {r.label: r for r in scored}
+    assert found[0].most < 0.5 < found[1].least
+
+
 def test_held_out_third(spark):
     rows = spark.range(300).withColumnRenamed("id", "doc_id").withColumn("held_out", held_out()).collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in rows)
