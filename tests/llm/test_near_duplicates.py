@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pluvio.llm import components, minhash_dedup, vector_dedup
@@ -121,6 +122,32 @@ def test_dense_vector_groups_exceed_windows(spark, monkeypatch):
     check_vectors(spark, built_vectors(3, 120))
 
 
+@pytest.mark.parametrize("many_passes", [100, 1])
+def test_links_in_a_label_that_points_one_way(spark, monkeypatch, many_passes):
+    """Vectors with a mean cosine of 0.95, and pairs planted just above the threshold; with few passes allowed the label is compared as a whole."""
+    monkeypatch.setattr(vector_dedup, "MANY_PASSES", many_passes)
+    rng, n, pairs = np.random.default_rng(12), 3000, 800
+    around = rng.normal(size=(n, 64))
+    around[:, 0] = 0
+    vectors = around / np.linalg.norm(around, axis=1, keepdims=True) * (1 / 0.95 - 1) ** 0.5
+    vectors[:, 0] = 1
+    aside = rng.normal(size=(pairs, 64))
+    aside -= (aside * vectors[:pairs]).sum(axis=1, keepdims=True) / (vectors[:pairs] ** 2).sum(axis=1, keepdims=True) * vectors[:pairs]
+    length = np.linalg.norm(vectors[:pairs], axis=1, keepdims=True)
+    partners = vectors[:pairs] + aside / np.linalg.norm(aside, axis=1, keepdims=True) * length * np.tan(np.arccos(0.981))
+    rows = [(k, [float(x) for x in v], "one") for k, v in enumerate(np.concatenate([vectors, partners]))]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    linked = {r.vec_id for r in found if r.n_links}
+    assert sum(n + k in linked for k in range(pairs)) >= 0.999 * pairs
+
+
+def test_vectors_without_id_and_empty_tables(spark):
+    schema = "vec_id long, embedding array<double>, label string"
+    found = near_duplicate_vectors(spark.createDataFrame([(None, [1.0, 0.0], "a"), (None, [1.0, 0.0], "a"), (3, [1.0, 0.0], "a"), (3, [1.0, 0.0], "a")], schema))
+    assert sorted(map(tuple, found.collect()), key=str) == [(3, 1, 3, True), (3, 1, 3, True), (None, 0, None, True), (None, 0, None, True)]
+    assert near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_spread_reaches_chains():
     near = lambda i, others: abs(others - i) == 2
     assert list(components.spread(7, near)) == [0, 1, 0, 1, 0, 1, 0]
