@@ -164,19 +164,23 @@ FROM station_hourly JOIN stats USING (station_id, variable)
 """
 
 
+def with_value_before(hours: DataFrame, distance: int, out: str) -> DataFrame:
+    """Add each series' value exactly ``distance`` hours earlier as ``out``; null where that hour was not observed."""
+    earlier = Window.partitionBy(*SERIES_KEYS).orderBy("h").rangeBetween(-distance, -distance)
+    return hours.withColumn(out, F.first("value").over(earlier))
+
+
 def seasonal_naive_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout error of a 'same hour yesterday' forecast for every station and variable.
 
-    Only readings from the day before the holdout on are rolled up, and observed hours are
-    paired by time, so no dense grid is built.
+    Only readings from the day before the holdout on are rolled up, once, and observed hours
+    look back by time, so no dense grid is built.
     """
     recent = usable_readings(load_readings(spark, tables_dir)).where(F.col("ts") >= _holdout() - F.make_dt_interval(F.lit(1)))
-    hours = hourly_means(recent, SERIES_KEYS)
-    day_before = hours.select(*SERIES_KEYS, (F.col("h") + 24).alias("h"), F.col("value").alias("forecast"))
     err = F.col("value") - F.col("forecast")
     return (
-        hours.join(day_before, [*SERIES_KEYS, "h"])
-        .where(F.col("h") >= hour_index(_holdout()))
+        with_value_before(hourly_means(recent, SERIES_KEYS), 24, "forecast")
+        .where((F.col("h") >= hour_index(_holdout())) & F.col("forecast").isNotNull())
         .groupBy(*SERIES_KEYS)
         .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"))
     )
@@ -195,12 +199,11 @@ GROUP BY ALL
 def ar1_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares AR(1) with intercept for every station series, on hours before the holdout.
 
-    Pairs are adjacent hours with both values present, found by a shift of the
-    observed hours (no dense grid); the fit is one aggregation per series.
+    Pairs are adjacent hours with both values present; observed hours look back by
+    time (no dense grid), and the fit is one aggregation per series.
     """
     hours = _observed_station_hours(spark, tables_dir).where(F.col("h") < hour_index(_holdout()))
-    prev = hours.select(*SERIES_KEYS, (F.col("h") + 1).alias("h"), F.col("value").alias("x"))
-    pairs = hours.select(*SERIES_KEYS, "h", F.col("value").alias("y")).join(prev, [*SERIES_KEYS, "h"])
+    pairs = with_value_before(hours, 1, "x").where(F.col("x").isNotNull()).withColumnRenamed("value", "y")
     fit = pairs.groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("x").alias("mx"),

@@ -184,3 +184,17 @@ def test_day_ahead_learns_known_covariates_and_never_looks_ahead(spark, monkeypa
     before = both["origin"] < dt.datetime(2023, 10, 1) + dt.timedelta(hours=2700)
     assert before.any() and np.allclose(both["prediction_x"][before], both["prediction_y"][before], rtol=0, atol=1e-9)
     assert not np.allclose(both["prediction_x"][~before], both["prediction_y"][~before])
+
+
+def test_models_are_compared_on_the_same_hours(spark, small_dir, monkeypatch):
+    """Each model's errors by hand, with the trained models replaced by fixed forecasts."""
+    start = dt.datetime(2024, 1, 2)
+
+    def forecasts(error, actual):
+        rows = [(start + dt.timedelta(hours=h), float(h), float(h) + error) for h in range(10)]
+        return lambda *_: spark.createDataFrame(rows, f"ts timestamp_ntz, {actual} double, prediction double")
+
+    for name, error, actual in (("train_sarima", 1.0, "actual"), ("train_tlstm_hurdle", 2.0, "target"), ("train_exogenous", -3.0, "actual"), ("train_forest", 0.0, "target")):
+        monkeypatch.setattr(models, name, forecasts(error, actual))
+    found = {r.model: (r.mae, r.rmse) for r in models.holdout_comparison(spark, small_dir).collect()}
+    assert found == {"SARIMA": (1.0, 1.0), "TLSTM": (2.0, 2.0), "TimeXer": (3.0, 3.0), "RandomForest": (0.0, 0.0)}
