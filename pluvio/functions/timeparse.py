@@ -54,6 +54,35 @@ def parse_local_time(c: Column | str, utc_offset_hours: int = LOCAL_UTC_OFFSET_H
     return F.when(text.rlike(_READING_TIME), shifted)
 
 
+def utc_to_zone(c: Column | str, zone: str) -> Column:
+    """A UTC ``TIMESTAMP_NTZ`` as the wall clock of a named time zone, by the rules in force at that time."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(c))
+
+
+def zone_to_utc(c: Column | str, zone: str) -> Column:
+    """The UTC time of a wall clock in a named time zone.
+
+    Where clocks are set back, a repeated time means its first occurrence. Where they are set
+    forward, a skipped time moves on by the length of the gap.
+    """
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(c))
+
+
+def parse_zoned_time(c: Column | str, zone: str) -> Column:
+    """Parse a time to the wall clock of ``zone``; null when the text has another form.
+
+    ``YYYY-MM-DD HH:MM:SS`` is wall clock already. ``YYYY-MM-DDTHH:MM:SS`` needs an offset of
+    hours and minutes or a ``Z``, and is moved to the zone.
+    """
+    text = _col(c)
+    clock = _clock_fields(text)
+    minutes = F.substring(text, 21, 2).try_cast("int") * 60 + F.substring(text, 24, 2).try_cast("int")
+    ahead = F.when(text.endswith("Z"), 0).when(F.substring(text, 20, 1) == "-", -minutes).otherwise(minutes)
+    utc = clock - F.make_dt_interval(F.lit(0), F.lit(0), ahead)
+    zoned = text.rlike(r"^\d{4}-\d{2}-\d{2}T" + _HMS + r"(?:[+-](?:0\d|1[0-4]):[0-5]\d|Z)$")
+    return F.when(zoned, utc_to_zone(utc, zone)).when(text.rlike(r"^\d{4}-\d{2}-\d{2} " + _HMS + "$"), clock)
+
+
 def rejection_reason(c: Column | str) -> Column:
     """'missing' for null or empty text, 'unparseable' for other text that does not parse, else null."""
     text = _col(c)

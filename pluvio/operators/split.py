@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cutoff(cutoff: str | dt.datetime) -> F.Column:
+def _cutoff(cutoff: str | dt.datetime, zone: str) -> F.Column:
+    if isinstance(cutoff, dt.datetime) and cutoff.tzinfo:
+        cutoff = cutoff.astimezone(ZoneInfo(zone)).replace(tzinfo=None)
     return F.lit(str(cutoff)).cast("timestamp_ntz")
 
 
-def split_at_time(df: DataFrame, ts: str, cutoff: str | dt.datetime, boundary: str = "both") -> DataFrame:
+def split_at_time(df: DataFrame, ts: str, cutoff: str | dt.datetime, boundary: str = "both", zone: str = "Asia/Singapore") -> DataFrame:
     """Label rows 'train' (ts <= cutoff) and 'test' (ts >= cutoff) in a ``split`` column.
 
     ``boundary='both'`` puts a row exactly at the cutoff on both sides (it appears
-    twice); ``boundary='disjoint'`` makes train ``ts < cutoff``.
+    twice); ``boundary='disjoint'`` makes train ``ts < cutoff``. A cutoff with an offset of its own
+    is moved to the wall clock of ``zone``, in which ``ts`` is given.
     """
-    c = _cutoff(cutoff)
+    c = _cutoff(cutoff, zone)
     if boundary == "disjoint":
         return df.withColumn("split", F.when(F.col(ts) < c, "train").otherwise("test"))
     if boundary != "both":
