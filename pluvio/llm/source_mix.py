@@ -11,19 +11,22 @@ from __future__ import annotations
 
 import heapq
 import itertools
-from array import array
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.llm.tables import materialize, packed, read, unpacked
+from pluvio.storage import run_folder
 
 #: Weights are rounded to multiples of one part in so many, too fine to shift a block in any stream.
 PERIOD = 1 << 44
 #: Slots of a source that are kept in one row of the schedule.
 RUN = 64
-#: Most sources that one mix may name; weights are configuration, not data.
-MAX_SOURCES = 10_000
+#: Rows of the schedule that are written together; no more of it is ever held at once.
+PIECE_RUNS = 16_384
+#: Most sources that one mix may name, since their counts and weights are sent to every task.
+MAX_SOURCES = 1_000_000
 #: Most rows, about, that are numbered together.
 UNIT_ROWS = 50_000
 
@@ -40,17 +43,18 @@ def whole_parts(weights: dict, period: int) -> dict:
     return parts
 
 
-def fair_schedule(parts: dict, blocks: dict | None = None) -> dict:
+def fair_schedule(parts: dict, blocks: dict | None = None) -> Iterator[tuple[object, int, list[int]]]:
     """Slots that each source's blocks take, by earliest deadline first among released blocks.
 
-    The schedule ends once every source has had its number of ``blocks``, by default after one
-    period. Ties go to the block whose window overlaps the next one, then to the heavier source.
+    Yields ``(source, run, slots)`` with ``RUN`` slots each, fewer in a source's last run. Only
+    unfinished runs are held, so memory follows the sources, not the stream. The schedule ends
+    once every source has had its number of ``blocks``, by default after one period. Ties go to the block whose window overlaps the next one, then to the heavier source.
     """
     period = sum(parts.values())
     due: list[tuple] = []
     waiting = [(0, k, 0) for k in range(len(parts))]
     names, counts = list(parts), list(parts.values())
-    slots: dict = {s: array("q") for s in names}
+    slots: list[list[int]] = [[] for _ in names]
     wanted = [(parts if blocks is None else blocks)[s] for s in names]
     short = len(names)
     for slot in itertools.count():
@@ -62,10 +66,25 @@ def fair_schedule(parts: dict, blocks: dict | None = None) -> dict:
             overlaps = (i + 1) * period % counts[k] > 0
             heapq.heappush(due, (ends, not overlaps, -counts[k], k, i))
         *_, k, i = heapq.heappop(due)
-        slots[names[k]].append(slot)
+        slots[k].append(slot)
+        if len(slots[k]) == RUN:
+            yield names[k], i // RUN, slots[k]
+            slots[k] = []
         short -= i + 1 == wanted[k]
         heapq.heappush(waiting, ((i + 1) * period // counts[k], k, i + 1))
-    return slots
+    for *_, k, i in waiting + due:
+        if slots[k]:
+            yield names[k], i // RUN, slots[k]
+
+
+def stored_schedule(spark: SparkSession, schedule: Iterator[tuple[object, int, list[int]]], source_type: str) -> tuple[DataFrame, dict]:
+    """Write a schedule piece by piece; returns it as ``taker, run, slots``, and the number of slots of each source."""
+    folder, schema, taken = run_folder(spark, "mix-schedule"), f"taker {source_type}, run long, slots array<long>", {}
+    spark.createDataFrame([], schema).write.parquet(folder)
+    for piece in itertools.batched(schedule, PIECE_RUNS):
+        taken.update({s: run * RUN + len(slots) for s, run, slots in piece})
+        spark.createDataFrame(piece, schema).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder), taken
 
 
 def mix_sources(docs: DataFrame, weights: dict | None = None, evenness: float = 0.3, block_rows: int = 16, source: Column | None = None) -> DataFrame:
@@ -85,13 +104,12 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, evenness: float =
         weights = {s: n ** (1 - evenness) for s, n in counts.items()}
     least = min((w for w in weights.values() if w > 0), default=1)
     shares = {s: weights.get(s) or least for s in counts}
-    slots = fair_schedule(whole_parts(shares, PERIOD), {s: -(-n // block_rows) for s, n in counts.items()}) if counts else {}
+    schedule = fair_schedule(whole_parts(shares, PERIOD), {s: -(-n // block_rows) for s, n in counts.items()}) if counts else iter(())
 
-    spark, name = docs.sparkSession, f"name {rows.schema['source'].dataType.simpleString()}"
+    spark, source_type = docs.sparkSession, rows.schema["source"].dataType.simpleString()
+    runs, taken = stored_schedule(spark, schedule, source_type)
     unit_rows = max(1, min(UNIT_ROWS, sum(counts.values()) // 2048))
-    plan = spark.createDataFrame([(s, n, -(-n // unit_rows), len(slots[s]) * block_rows) for s, n in counts.items()], f"{name}, n long, units int, stream_rows long")
-    runs = [(s, at // RUN, taken[at : at + RUN].tolist()) for s, taken in slots.items() for at in range(0, len(taken), RUN)]
-    runs = spark.createDataFrame(runs, f"{name}, run long, slots array<long>").withColumnRenamed("name", "taker")
+    plan = spark.createDataFrame([(s, n, -(-n // unit_rows), taken[s] * block_rows) for s, n in counts.items()], f"name {source_type}, n long, units int, stream_rows long")
 
     units = F.broadcast(plan.select(F.col("name").alias("whole"), "units"))
     rows = rows.join(units, F.col("source").eqNullSafe(F.col("whole"))).withColumn("unit", F.pmod(F.xxhash64("tie"), "units").cast("int"))
@@ -106,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, evenness: float =
     again = F.explode(F.sequence(F.lit(0), F.floor((F.col("stream_rows") - 1 - F.col("rank")) / F.col("n")).cast("int")))
     stream = ranked.withColumn("epoch", again).withColumn("at", F.col("epoch") * F.col("n") + F.col("rank"))
     stream = stream.withColumn("block", F.floor(F.col("at") / block_rows))
-    stream = stream.join(F.broadcast(runs), F.col("source").eqNullSafe(F.col("taker")) & (F.floor(F.col("block") / RUN) == F.col("run")))
+    stream = stream.join(runs, F.col("source").eqNullSafe(F.col("taker")) & (F.floor(F.col("block") / RUN) == F.col("run")))
     slot = F.get("slots", (F.col("block") % RUN).cast("int"))
     return unpacked(stream.withColumn("position", slot * block_rows + F.col("at") % block_rows), docs.columns, "position", "epoch")
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from pluvio.llm import warc
+from pluvio.llm import source_mix, warc
 from pluvio.llm.sharding import document_shards, ring_owners, shard_documents
 from pluvio.llm.source_mix import fair_schedule, mix_sources, whole_parts
 from pluvio.llm.url_filter import judge_urls
@@ -19,7 +19,10 @@ from pluvio.llm.warc import archived_pages, read_archives, write_archives
 @pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 90, "b": 1, None: 9}, {k: 1 + k % 7 for k in range(60)}])
 def test_schedule_stays_within_one_block(weights):
     parts = whole_parts(weights, 600)
-    slots = fair_schedule(parts)
+    slots = defaultdict(list)
+    for source, run, taken in fair_schedule(parts):
+        assert len(slots[source]) == run * 64
+        slots[source] += taken
     assert sum(parts.values()) == 600 and sorted(s for taken in slots.values() for s in taken) == list(range(600))
     for source, taken in slots.items():
         for slot in range(600):
@@ -51,6 +54,14 @@ def test_long_streams_keep_exact_shares(spark):
         assert all(abs(held[s] - w * end) < 1.001 for s, w in weights.items())
 
 
+def test_mix_of_many_sources_in_pieces(spark, monkeypatch):
+    """Twenty thousand sources, with a schedule that is written in several pieces."""
+    monkeypatch.setattr(source_mix, "PIECE_RUNS", 9_000)
+    docs = spark.range(60_000).selectExpr("id as doc_id", "id % 20000 as source")
+    rounds = mix_sources(docs, block_rows=1).groupBy(F.floor(F.col("position") / 20_000)).agg(F.countDistinct("source"), F.countDistinct("position"), F.count("*"))
+    assert sorted(tuple(r) for r in rounds.collect()) == [(k, 20_000, 20_000, 20_000) for k in range(3)]
+
+
 def test_shards_are_even_and_gapless(spark, tables_dir):
     rows = document_shards(spark, tables_dir).collect()
     sizes = Counter(r.shard for r in rows)
