@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.tables import materialize, packed, read, unpacked
 
-#: A unit of a long line: 8 words, and up to 8 more as far as no sentence ends. Every 20 characters of a longer word
-#: count as a word, so that text without blanks is parted too.
-UNIT = r"\s*+(?:\S{1,20}+\s*+){1,8}+(?:(?<![.!?]\s)\S{1,20}+\s*+){0,8}+|\s++"
+#: A whole line of up to 16 words; or a unit of a longer one: 8 words, and up to 8 more as far as no sentence ends. Every
+#: 20 characters of a longer word count as a word, so that text without blanks is parted too.
+UNIT = r"^\s*+(?:\S{1,20}+\s*+){1,16}+\z|\s*+(?:\S{1,20}+\s*+){1,8}+(?:(?<![.!?]\s)\S{1,20}+\s*+){0,8}+|\s++"
 
 
 def units_of(text: Column) -> Column:

@@ -155,6 +155,12 @@ def test_repeated_lines_equal_plain_removal(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_two_repeated_lines_of_two_sentences_stay(spark):
+    text = "The harbour opens at six. Boats leave when the fog has gone.\nNo boats leave on Sundays. Tickets are sold at the old gate."
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"{text}\nAnd a third line.")], "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [text, text, f"{text}\nAnd a third line."]
+
+
 def test_repeated_passage_on_a_single_line_goes(spark):
     words = lambda start, n: " ".join(f"w{k}" + "." * (k % 11 == 0) for k in range(start, start + n))
     passage, unbroken = words(0, 60), " ".join(f"u{k}" for k in range(51))
