@@ -138,7 +138,7 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, text_byte
     """Fit a network on rows of ``text`` and ``lang``; null without usable rows.
 
     Training reads about ``per_language`` texts of each language, chosen by a hash of the text,
-    and of each the ``text_bytes`` that start at a place given by that hash. Copies of a text
+    and of each the ``text_bytes`` that start at a place given by a second hash. Copies of a text
     count once, so that neither a crowd of them nor its absence decides what is learned.
     """
     usable = labelled.where("text is not null and lang is not null and text rlike '\\\\p{L}'")
@@ -149,7 +149,7 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, text_byte
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(min(1.0, per_language / n))) for lang, n in counts.items()])
     hashed = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     data = F.lower("text").cast("binary")
-    start = F.pmod(hashed, F.greatest(F.lit(1), F.octet_length(data) - text_bytes)).cast("int") + 1
+    start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.octet_length(data) - text_bytes)).cast("int") + 1
     rows = usable.where(hashed < share * 1_000_000).select("lang", F.substring(data, start, F.lit(text_bytes)).alias("data")).distinct().collect()
     rows = sorted((r.lang, bytes(r.data)) for r in rows)
     return fit([data for _, data in rows], [lang for lang, _ in rows]) if rows else None
