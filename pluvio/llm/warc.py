@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.tables import materialize, read
-from pluvio.storage import run_folder
 
 #: Magic number of the skippable frame that holds a dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -198,8 +197,13 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return archives.repartition(max(1, archives.count()), "uri").mapInPandas(rows, schema)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder with the file system that Spark resolves it to, so that a path without a scheme means the same to all."""
+    marker = materialize(spark.range(1), "warc")
+    return marker.inputFiles()[0].rsplit("/", 1)[0] + "/archives"
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, then list what the archives hold."""
-    folder = run_folder(spark, "warc")
-    archives = write_archives(read(spark, tables_dir, "pages"), folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    archives = write_archives(read(spark, tables_dir, "pages"), shared_folder(spark))
     return read_archives(archives).drop("payload", "url")
