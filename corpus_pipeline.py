@@ -26,9 +26,10 @@ def beside(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents written in a language; those without text or letters go."""
+    """Documents written in a language; those without text or letters go, and a missing ``lang`` becomes the predicted one."""
     judged = identify(beside(docs, "text"), train(docs.select("text", "lang")))
-    return judged.where("lang_pred <> 'und'").select("document.*")
+    named = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred"))
+    return judged.where("lang_pred <> 'und'").select(named.alias("document")).select("document.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
