@@ -150,7 +150,7 @@ def train_tlstm_hurdle(spark: SparkSession, tables_dir: str) -> DataFrame:
     windows = sequence_prep(spark, tables_dir).checkpoint()
     folder = run_folder(spark, "train_tlstm_hurdle")
     content = windows.agg(F.count("*"), F.bit_xor(F.xxhash64("split", "ts", F.round("target", 3)))).first()
-    store = f"{checkpoint_root(spark)}/pluvio/tlstm_hurdle/{TLSTM_EPOCHS}-{content[0]}-{content[1]}"
+    store = f"{checkpoint_root(spark)}/pluvio/tlstm_hurdle/normalised-{TLSTM_EPOCHS}-{content[0]}-{content[1]}"
     params, history = train_heads(
         windows, HURDLE_HEADS, store, _run_id("train_tlstm_hurdle", tables_dir), "TLSTM_hurdle", epochs=TLSTM_EPOCHS
     )

@@ -5,13 +5,21 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from pluvio.models.tlstm import forward, init_params, loss_and_grad
+from pluvio.models.tlstm import forward, init_params
+from pluvio.models.tlstm import loss_and_grad as training_loss
 
 
-@pytest.mark.parametrize("dense,kind", [(None, "mse"), (5, "mse"), (5, "bce")])
-def test_gradients_match_finite_differences(dense, kind):
+@pytest.mark.parametrize("dropout", [0.0, 0.4])
+@pytest.mark.parametrize("dense,layers,kind", [(None, 0, "mse"), (5, 0, "mse"), (5, 0, "bce"), (5, 2, "mse"), (5, 1, "bce")])
+def test_gradients_match_finite_differences(dense, layers, kind, dropout):
     rng = np.random.default_rng(1)
-    p = init_params(4, 3, dense, seed=2)
+    p = init_params(4, 3, dense, seed=2, layers=layers)
+    for name in p:
+        p[name] += rng.normal(scale=0.1, size=p[name].shape)
+
+    def loss_and_grad(*args):
+        return training_loss(*args, dropout, np.random.default_rng(9))
+
     x = rng.normal(size=(6, 5, 4))
     t = rng.uniform(0, 3, size=(6, 5))
     y = rng.integers(0, 2, size=6).astype(float) if kind == "bce" else rng.normal(size=6)
@@ -29,6 +37,24 @@ def test_gradients_match_finite_differences(dense, kind):
             assert g[name].ravel()[j] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-7), name
 
 
+def test_head_layers_are_normalised_and_dropout_keeps_the_mean():
+    p = init_params(3, 4, 6, seed=5, layers=2)
+    rng = np.random.default_rng(3)
+    x, t = rng.normal(size=(2, 4, 3)), np.ones((2, 4))
+    wider = {**p, "fc1_W": p["fc1_W"] * 1000, "fc1_b": p["fc1_b"] + 7}
+    widest = {**p, "fc1_W": p["fc1_W"] * 5000, "fc1_b": p["fc1_b"] - 7}
+    assert forward(wider, x, t) == pytest.approx(forward(widest, x, t), rel=1e-3)
+    p = init_params(3, 4, 6, seed=5, layers=1)
+    drawn = np.mean([forward(p, x, t, dropout=0.2, rng=rng) for _ in range(20_000)], axis=0)
+    assert drawn == pytest.approx(forward(p, x, t), abs=0.02)
+
+
+def test_stored_weights_without_later_parts_are_scored():
+    p = init_params(3, 4, None, seed=5)
+    x, t = np.ones((2, 4, 3)), np.ones((2, 4))
+    assert forward({k: v for k, v in p.items() if k not in ("b_d", "head_b")}, x, t) == pytest.approx(forward(p, x, t))
+
+
 def test_decay_leaves_memory_unchanged_at_unit_weight():
     # With dt such that 1/ln(dt + 2.7183) = 1, the discount step is the identity.
     p = init_params(2, 2, None, seed=0)
