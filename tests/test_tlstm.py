@@ -55,6 +55,24 @@ def test_stored_weights_without_later_parts_are_scored():
     assert forward({k: v for k, v in p.items() if k not in ("b_d", "head_b")}, x, t) == pytest.approx(forward(p, x, t))
 
 
+def test_weights_learned_without_the_elapsed_time_score_windows_that_have_it():
+    from pluvio.models.tlstm_jobs import tensors_to_heads
+
+    p = init_params(3, 4, None, seed=5)
+    rows = [{"tensor_name": f"amount.{k}", "shape": list(v.shape), "weights": v.ravel().tolist()} for k, v in p.items()]
+    x, t = np.random.default_rng(1).normal(size=(2, 5, 4)), np.ones((2, 5))
+    fitted = tensors_to_heads(rows, ["rainfall", "elapsed_time", "month", "hour"])["amount"]
+    assert forward(fitted, x, t) == pytest.approx(forward(p, np.delete(x, 1, axis=2), t))
+
+
+def test_single_precision_is_kept_throughout():
+    p = {k: v.astype(np.float32) for k, v in init_params(3, 4, 6, seed=5, layers=2).items()}
+    x, t = np.ones((2, 4, 3), np.float32), np.ones((2, 4), np.float32)
+    assert forward(p, x, t).dtype == np.float32
+    _, grads = training_loss(p, x, t, np.ones(2, np.float32), "mse", 0.2, np.random.default_rng(1))
+    assert {g.dtype for g in grads.values()} == {np.dtype(np.float32)}
+
+
 def test_decay_leaves_memory_unchanged_at_unit_weight():
     # With dt such that 1/ln(dt + 2.7183) = 1, the discount step is the identity.
     p = init_params(2, 2, None, seed=0)
