@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.functions.timeparse import from_hour_index, hour_index, parse_local_time
+from pluvio.operators.joins import join_small
 from pluvio.operators.rollup import densify_hours
 from pluvio.sources.readings import nan_to_null
 
@@ -97,7 +98,7 @@ def merge_new_rows(raw: DataFrame, folder: str, scratch: str) -> int:
     if delta.isEmpty():
         return 0
     new_mark = fresh.agg(F.max("updated_at")).first()[0]
-    in_parts = old_pt.join(delta.select("variable", "month").distinct(), ["variable", "month"], "left_semi")
+    in_parts = join_small(old_pt, delta.select("variable", "month").distinct(), ["variable", "month"], "left_semi")
     unchanged = in_parts.join(delta.select(*KEYS, "ts"), [*KEYS, "ts"], "left_anti")
     unchanged.unionByName(delta).write.mode("overwrite").partitionBy("variable", "month").parquet(f"{scratch}/per_time")
     staged_pt = spark.read.parquet(f"{scratch}/per_time")
@@ -128,7 +129,7 @@ def merge_new_rows(raw: DataFrame, folder: str, scratch: str) -> int:
     )
     changed = changed.withColumn("month", _month()).checkpoint()
     parts = changed.select("variable", "month").distinct()
-    old_hourly = spark.read.parquet(f"{folder}/hourly").join(parts, ["variable", "month"], "left_semi")
+    old_hourly = join_small(spark.read.parquet(f"{folder}/hourly"), parts, ["variable", "month"], "left_semi")
     kept = old_hourly.join(changed.select(*KEYS, "h"), [*KEYS, "h"], "left_anti")
     kept.unionByName(changed).write.mode("overwrite").partitionBy("variable", "month").parquet(f"{scratch}/hourly")
     _write_partitions(spark.read.parquet(f"{scratch}/hourly"), f"{folder}/hourly")

@@ -68,3 +68,19 @@ def test_stopped_merge_and_late_row_at_the_mark(spark, tmp_path, monkeypatch):
     merge_new_rows(table(rows), store, f"{tmp_path}/again")
     assert stored() == [(1.5, 3)]
     assert merge_new_rows(table(rows), store, f"{tmp_path}/twice") == 0
+
+
+def test_merge_finds_touched_months_without_moving_the_store(spark, odd_dir, monkeypatch):
+    """The store is not shuffled by month, which would bring a busy month into one task."""
+    joined, plain = [], incremental.join_small
+
+    def recorded(*args):
+        out = plain(*args)
+        joined.append(out._jdf.queryExecution().optimizedPlan().toString())
+        return out
+
+    monkeypatch.setattr(incremental, "join_small", recorded)
+    raw, root = load_readings(spark, odd_dir), tempfile.mkdtemp(prefix="pluvio-merge-")
+    build_store(raw, f"{root}/store", "2024-01-20 00:00:00")
+    merge_new_rows(raw, f"{root}/store", f"{root}/m1")
+    assert len(joined) == 2 and all("strategy=broadcast" in plan for plan in joined)
