@@ -21,3 +21,7 @@ def partitions(df) -> int:
 
 def test_in_time_readings_parse_both_times_once(spark):
     assert times_parsed(in_time_readings(spark.createDataFrame([], READINGS_SCHEMA))) == 2
+
+
+def test_hourly_stream_parses_both_times_once(spark):
+    assert times_parsed(hourly_means_stream(spark.createDataFrame([], READINGS_SCHEMA))) == 2
