@@ -25,3 +25,8 @@ def test_in_time_readings_parse_both_times_once(spark):
 
 def test_hourly_stream_parses_both_times_once(spark):
     assert times_parsed(hourly_means_stream(spark.createDataFrame([], READINGS_SCHEMA))) == 2
+
+
+def test_usable_readings_in_a_range_parse_their_time_once(spark):
+    rows = usable_readings(spark.createDataFrame([], READINGS_SCHEMA))
+    assert times_parsed(rows.where((F.col("ts") >= F.lit("2024-01-01").cast("timestamp_ntz")) & (F.hour("ts") < 12))) == 1
