@@ -30,3 +30,9 @@ def test_hourly_stream_parses_both_times_once(spark):
 def test_usable_readings_in_a_range_parse_their_time_once(spark):
     rows = usable_readings(spark.createDataFrame([], READINGS_SCHEMA))
     assert times_parsed(rows.where((F.col("ts") >= F.lit("2024-01-01").cast("timestamp_ntz")) & (F.hour("ts") < 12))) == 1
+
+
+def test_station_hours_are_dealt_out(spark, small_dir):
+    hours = hourly_means(usable_readings(load_readings(spark, small_dir)), series.SERIES_KEYS)
+    assert partitions(hours) == 8
+    assert partitions(series.with_value_before(hours, 1, "x")) == 8
