@@ -36,3 +36,13 @@ def test_station_hours_are_dealt_out(spark, small_dir):
     hours = hourly_means(usable_readings(load_readings(spark, small_dir)), series.SERIES_KEYS)
     assert partitions(hours) == 8
     assert partitions(series.with_value_before(hours, 1, "x")) == 8
+
+
+@pytest.mark.parametrize("plan", [series.impute_ffill, series.impute_rolling_mean])
+def test_filled_series_are_dealt_out(spark, small_dir, plan):
+    assert partitions(plan(spark, small_dir)) == 8
+
+
+def test_audited_readings_are_brought_together_once(spark, small_dir):
+    plan = profiling.station_quality_audit(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(") == 2
