@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.timeparse import from_hour_index, hour_index
 from pluvio.operators.metrics import regression_metrics
-from pluvio.operators.rollup import hourly_means
+from pluvio.operators.rollup import hourly_means, spread_by
 from pluvio.plans.common import STATION_HOURLY_CTE
 from pluvio.plans.forecasts import counted_forecasts, observed_rainfall
 from pluvio.plans.profiling import VALID_RANGES
@@ -64,7 +64,7 @@ def day_ahead_forecasts(hours: DataFrame) -> DataFrame:
     """
     ranges = F.create_map(*[F.lit(x) for v, (lo, hi) in VALID_RANGES.items() for x in (v, F.array(F.lit(lo), F.lit(hi)))])
     bounds = ranges[F.col("variable")]
-    hours = hours.withColumn("day", F.floor(F.col("h") / 24)).withColumn(
+    hours = spread_by(hours, *SERIES_KEYS).withColumn("day", F.floor(F.col("h") / 24)).withColumn(
         "valid", F.when(bounds.isNull() | F.col("value").between(bounds[0], bounds[1]), F.col("value"))
     )
     before = Window.partitionBy(*SERIES_KEYS).orderBy("h").rowsBetween(-24, -1)

@@ -38,6 +38,11 @@ def test_station_hours_are_dealt_out(spark, small_dir):
     assert partitions(series.with_value_before(hours, 1, "x")) == 8
 
 
+def test_day_ahead_series_are_dealt_out(spark, small_dir):
+    hours = hourly_means(usable_readings(load_readings(spark, small_dir)), series.SERIES_KEYS).select(*series.SERIES_KEYS, "h", "value")
+    assert partitions(evaluation.day_ahead_forecasts(hours)) == 8
+
+
 @pytest.mark.parametrize("plan", [series.impute_ffill, series.impute_rolling_mean])
 def test_filled_series_are_dealt_out(spark, small_dir, plan):
     assert partitions(plan(spark, small_dir)) == 8
