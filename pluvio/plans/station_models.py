@@ -15,7 +15,7 @@ from pluvio.functions.timeparse import from_hour_index, hour_index
 from pluvio.models.catalogue import fingerprint, refresh_models
 from pluvio.models.sarima import MODEL_FIELDS, SEASON, fit_one, fit_sarima, forecast_sarima, one_step_errors
 from pluvio.operators.impute import forward_fill
-from pluvio.operators.rollup import dense_hourly_series, hourly_means
+from pluvio.operators.rollup import dense_hourly_series, hourly_means, spread_by
 from pluvio.plans.common import PARSED_READINGS_CTE, station_rainfall
 from pluvio.plans.series import HOLDOUT_START
 from pluvio.sources.readings import load_readings, parse_readings
@@ -109,6 +109,15 @@ def compare_orders(start: pd.Timestamp) -> Callable[[pd.DataFrame], pd.DataFrame
     return search
 
 
+def order_errors(filled: DataFrame, start: str) -> DataFrame:
+    """Every order's error from ``start`` on, with its model, for each station of gap-free hours ``station_id, ts, value, observed``.
+
+    A station has few rows but keeps a core busy for seconds, so stations are dealt out over all shuffle
+    partitions instead of being packed by size.
+    """
+    return spread_by(filled, "station_id").groupBy("station_id").applyInPandas(compare_orders(pd.Timestamp(start)), f"{SEARCH_FIELDS}, {MODEL_FIELDS}")
+
+
 def sarima_order_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of every order of the seasonal ARIMA on December 2023 at each station, and which one to use.
 
@@ -118,7 +127,7 @@ def sarima_order_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     hours = station_rainfall(spark, tables_dir).where(F.col("ts") < F.lit(end).cast("timestamp_ntz")).withColumn("observed", F.col("value").isNotNull())
     filled = forward_fill(hours.select("station_id", "ts", "value", "observed"), ["station_id"], "ts", ["value"]).checkpoint()
     folder = run_folder(spark, "sarima_order_search")
-    filled.groupBy("station_id").applyInPandas(compare_orders(pd.Timestamp(start)), f"{SEARCH_FIELDS}, {MODEL_FIELDS}").write.parquet(f"{folder}/orders")
+    order_errors(filled, start).write.parquet(f"{folder}/orders")
     orders = spark.read.parquet(f"{folder}/orders")
     december = filled.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
     forecast_sarima(orders.where("chosen"), december, ["station_id"]).write.parquet(f"{folder}/forecasts")

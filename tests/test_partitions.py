@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pluvio.operators.rollup import hourly_means
-from pluvio.plans import evaluation, profiling, series
+from pluvio.plans import evaluation, profiling, series, station_models
 from pluvio.sources.readings import READINGS_SCHEMA, load_readings, usable_readings
 from pluvio.streaming.hourly import hourly_means_stream, in_time_readings
 
@@ -43,6 +43,11 @@ def test_day_ahead_series_are_dealt_out(spark, small_dir):
     assert partitions(evaluation.day_ahead_forecasts(hours)) == 8
 
 
+def test_stations_whose_orders_are_compared_are_dealt_out(spark):
+    hours = spark.createDataFrame([], "station_id string, ts timestamp_ntz, value double, observed boolean")
+    assert partitions(station_models.order_errors(hours, "2023-12-01")) == 8
+
+
 @pytest.mark.parametrize("plan", [series.impute_ffill, series.impute_rolling_mean])
 def test_filled_series_are_dealt_out(spark, small_dir, plan):
     assert partitions(plan(spark, small_dir)) == 8
