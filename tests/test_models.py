@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from pluvio.models.forest import fit_forest
 from pluvio.models.sarima import MODEL_FIELDS, fit_one, fit_sarima, forecast_errors, forecast_sarima, one_step_errors
 from pluvio.plans import common, features, models, series
 
@@ -33,6 +34,29 @@ def test_multi_station_forest_rows(spark, tables_dir):
     assert bad == 0
 
 
+def test_more_stations_with_equal_hours_add_no_training_rows(spark, monkeypatch):
+    """The forest learns from every hour, but dry hours of many stations reach it merged. The hours are made up for the test."""
+    start, seen = dt.datetime(2023, 12, 1), []
+
+    def hours(stations):
+        rows = [(f"s{s}", start + dt.timedelta(hours=h), h % 24, float(h % 24 == 15), float(h % 24 == 14)) for s in range(stations) for h in range(960)]
+        table = spark.createDataFrame(rows, "station_id string, ts timestamp_ntz, hour int, rainfall double, target double")
+        split = F.when(F.col("ts") < "2024-01-01", "train").otherwise("test")
+        return table.withColumns({"split": split, "rainfall_delta": F.lit(0.0), "elapsed_time": F.lit(1.0), "month": F.month("ts")})
+
+    def fit(train, *args, **kwargs):
+        seen.append(train.agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("target"))).first())
+        return fit_forest(train, *args, **kwargs)
+
+    monkeypatch.setattr(models, "fit_forest", fit)
+    for stations in (5, 20):
+        monkeypatch.setattr(models, "station_tabular_features", lambda *_, n=stations: hours(n))
+        out = models.multi_station_forest(spark, "").toPandas()
+        assert len(out) == stations * 216 and (out["prediction"] - out["target"]).abs().max() < 0.05
+    assert seen[0][1:] == (5 * 744, 5 * 31) and seen[1][1:] == (20 * 744, 20 * 31)
+    assert seen[0][0] <= seen[1][0] <= 240
+
+
 def seasonal_walk(seed: int, n: int, phi: float, seasonal_phi: float, theta: float) -> np.ndarray:
     """A simulated (1,1,1)(1,1,0,24) series with unit innovations."""
     e = np.random.default_rng(seed).normal(size=n)
