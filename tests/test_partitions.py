@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
+from pluvio.operators import rollup
 from pluvio.operators.rollup import hourly_means
-from pluvio.plans import evaluation, profiling, series, station_models
+from pluvio.plans import common, evaluation, profiling, series, station_models
 from pluvio.sources.readings import READINGS_SCHEMA, load_readings, usable_readings
 from pluvio.streaming.hourly import hourly_means_stream, in_time_readings
 
@@ -53,6 +56,14 @@ def test_filled_series_are_dealt_out(spark, small_dir, plan):
     assert partitions(plan(spark, small_dir)) == 8
 
 
+@pytest.mark.parametrize("plan", [series.impute_ffill, series.impute_rolling_mean, common.station_rainfall])
+def test_more_readings_are_dealt_out_over_more_tasks(spark, small_dir, monkeypatch, plan):
+    monkeypatch.setattr(rollup, "READINGS_PER_TASK", 500)
+    expected = math.ceil(load_readings(spark, small_dir).count() / 500)
+    assert expected > 8
+    assert partitions(plan(spark, small_dir)) == expected
+
+
 def test_audited_readings_are_brought_together_once(spark, small_dir):
     plan = profiling.station_quality_audit(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(") == 2
